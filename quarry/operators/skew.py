@@ -28,7 +28,7 @@ def hot_keys(big: DataFrame, key: str, partitions: int, sample_fraction: float =
     sampled = big.select(key).where(F.col(key).isNotNull()).sample(
         fraction=sample_fraction, seed=seed)
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = sampled.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total
     buckets = F.greatest(F.lit(2), F.least(F.lit(partitions),
                                            F.ceil(share * partitions).cast("int")))

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import bloom as B
 from quarry.operators import joins as J
+from quarry.operators import logs as L
 from quarry.operators import records as R
+from quarry.operators import sampling as M
+from quarry.operators import sorting as S
 from quarry.operators import words as W
 from quarry.sources.tables import read_table
 
@@ -178,3 +181,89 @@ def explode_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every single-space token of the text lines."""
     return W.word_count(read_table(spark, tables_dir, "text_lines"))
+
+
+# --- key/value lines, sorts and samples --------------------------------------------
+
+def kv_lines(spark: SparkSession, tables_dir: str, table: str = "name_lines") -> DataFrame:
+    """Non-null lines of ``table`` split at the first tab, keeping ids and files."""
+    return S.split_key_value(read_table(spark, tables_dir, table))
+
+
+def people_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person lines as (last_name, first_name), split at the first tab."""
+    return S.split_key_value(read_table(spark, tables_dir, "person_lines"),
+                             key="last_name", value="first_name")
+
+
+def kv_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name lines split at their first tab into key and value."""
+    return kv_lines(spark, tables_dir).select("line_id", "key", "value")
+
+
+def secondary_sort(spark: SparkSession, tables_dir: str, partitions: int = 1) -> DataFrame:
+    """Person names grouped by last name into parts, each sorted by last then first name."""
+    return S.secondary_sort(people_of(spark, tables_dir), partitions)
+
+
+def people_total_sort(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
+    """Person names in global (last, first) order across range parts."""
+    return S.people_total_sort(people_of(spark, tables_dir), partitions)
+
+
+def total_order_sort(spark: SparkSession, tables_dir: str, partitions: int = 2) -> DataFrame:
+    """Name lines in global key order across range parts."""
+    return S.total_order_sort(kv_lines(spark, tables_dir), partitions)
+
+
+def bounded_key_sample(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Keys sampled at rate 0.1 from at most 10 files, at most 10,000 of them."""
+    return S.bounded_key_sample(kv_lines(spark, tables_dir), seed=seed)
+
+
+def range_boundaries(spark: SparkSession, tables_dir: str, partitions: int = 2,
+                     seed: int = 0) -> DataFrame:
+    """n - 1 range boundaries picked from the bounded key sample."""
+    return S.range_boundaries(bounded_key_sample(spark, tables_dir, seed), partitions)
+
+
+def range_partition_counts(spark: SparkSession, tables_dir: str, partitions: int = 2,
+                           seed: int = 0) -> DataFrame:
+    """Rows and key extremes per range of the sampled boundaries."""
+    bounds = S.boundary_list(range_boundaries(spark, tables_dir, partitions, seed))
+    return S.range_counts(kv_lines(spark, tables_dir), bounds)
+
+
+def reservoir_per_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Up to 10 of the first 100 lines of every names file."""
+    return M.reservoir_per_split(read_table(spark, tables_dir, "name_lines"), 10, 100, seed)
+
+
+def reservoir_total(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """A budget of 1,000 lines spread evenly over the names files."""
+    return M.reservoir_total(read_table(spark, tables_dir, "name_lines"), 1000, 100000, seed)
+
+
+def reservoir_exact_k(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
+    """Exactly 1,000 lines drawn from all names files."""
+    return M.reservoir_exact_k(read_table(spark, tables_dir, "name_lines"), 1000, 100000, seed)
+
+
+# --- task logs ---------------------------------------------------------------------
+
+def extract_marked_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text after the first marker of every marked task-log line."""
+    marked = L.extract_marked(read_table(spark, tables_dir, "task_log_lines"))
+    return marked.select("line_id", "app_id", "file", "line_no", "info")
+
+
+def marked_log_rows(spark: SparkSession, tables_dir: str,
+                    app_id: str | None = None) -> DataFrame:
+    logs = L.select_app(read_table(spark, tables_dir, "task_log_lines"), app_id)
+    return L.extract_marked(logs).select("app_id", "file", "line_no", "info")
+
+
+def full_log_rows(spark: SparkSession, tables_dir: str,
+                  app_id: str | None = None) -> DataFrame:
+    logs = L.select_app(read_table(spark, tables_dir, "task_log_lines"), app_id)
+    return logs.select("app_id", "file", "line_no", "line")
