@@ -122,15 +122,43 @@ def filter_shape(bloom: DataFrame) -> tuple[int, int]:
     return int(row[0]), int(row[1])
 
 
+# Filters up to this many bits are fetched to the driver once and enter plans as a
+# literal (8 MiB of words at most); larger ones are read by a scalar subquery.
+LITERAL_MAX_BITS = 1 << 26
+
+
+def fetched(bloom: DataFrame) -> DataFrame:
+    """``bloom`` computed once and held as a one-row local table.
+
+    Its size is fixed by its bit count, so fetching it is bounded; probes of several
+    inputs then share one build instead of each re-running it.
+    """
+    row = bloom.first()
+    if row is None:
+        raise ValueError("the Bloom filter DataFrame has no row")
+    if row["num_bits"] > LITERAL_MAX_BITS:
+        return bloom
+    return bloom.sparkSession.createDataFrame(
+        [(row["num_bits"], row["num_hashes"], list(row["words"]))],
+        "num_bits int, num_hashes int, words array<bigint>")
+
+
+def _words_of(bloom: DataFrame, num_bits: int) -> Column:
+    """The filter words as a literal for a fetched filter, else as a scalar subquery."""
+    if num_bits <= LITERAL_MAX_BITS and bloom.isLocal():
+        return F.lit(list(bloom.first()["words"])).cast("array<bigint>")
+    return bloom.select("words").scalar()
+
+
 def bloom_probe(rows: DataFrame, bloom: DataFrame, key: str = "name",
                 shape: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose ``key`` may be in ``bloom``: no false negatives, some false positives.
 
-    The filter words enter the plan as a scalar subquery, computed once and shipped
-    with the tasks, so the probe is a filter below any later exchange.
+    The filter words enter the plan once, as a literal for a fetched filter or as a
+    scalar subquery, so the probe is a plain filter below any later exchange.
     """
     num_bits, num_hashes = shape or filter_shape(bloom)
-    pinned, passes, helpers = _probe(rows, bloom.select("words").scalar(), key,
+    pinned, passes, helpers = _probe(rows, _words_of(bloom, num_bits), key,
                                      num_bits, num_hashes)
     return pinned.where(passes).drop(*helpers)
 
@@ -151,7 +179,7 @@ def false_positive_rate(candidates: DataFrame, bloom: DataFrame, key: str = "nam
                         shape: tuple[int, int] | None = None) -> DataFrame:
     """(tested, passed, rate) of distinct candidate keys, none of them in the filter."""
     num_bits, num_hashes = shape or filter_shape(bloom)
-    pinned, passed, _ = _probe(candidates, bloom.select("words").scalar(), key,
+    pinned, passed, _ = _probe(candidates, _words_of(bloom, num_bits), key,
                                num_bits, num_hashes)
     return pinned.agg(F.count(F.lit(1)).alias("tested"),
                           F.count_if(passed).alias("passed")).select(

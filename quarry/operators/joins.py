@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.bloom import bloom_probe
+from quarry.operators.bloom import bloom_probe, fetched
 from quarry.operators.records import PARSED_LOGS_SQL, PARSED_USERS_SQL
 from quarry.operators.skew import salted_join
 
@@ -57,23 +57,26 @@ def _pairs(users: DataFrame, logs: DataFrame, hint: str, sample_fraction: float
 
 
 def repartition_join(users: DataFrame, logs: DataFrame, raw: bool = False,
-                     sample_fraction: float | None = 0.01) -> DataFrame:
+                     sample_fraction: float | None = 0.01,
+                     hot: DataFrame | None = None) -> DataFrame:
     """Every (user row, log row) pair with equal names, by a shuffled hash join.
 
-    ``raw`` returns the raw lines instead of the typed fields.
+    ``raw`` returns the raw lines instead of the typed fields.  ``hot`` gives the hot
+    names to salt (see ``skew.hot_keys``); by default they are sampled from ``logs``.
     """
-    pairs = _pairs(users, logs, "shuffle_hash", sample_fraction)
+    pairs = _pairs(users, logs, "shuffle_hash", sample_fraction, hot)
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))
 
 
 def sort_merge_join(users: DataFrame, logs: DataFrame, raw: bool = False,
-                    sample_fraction: float | None = 0.01) -> DataFrame:
+                    sample_fraction: float | None = 0.01,
+                    hot: DataFrame | None = None) -> DataFrame:
     """The rows of ``repartition_join`` through a sort-merge join.
 
     The logs are the streamed side and the users the buffered side, so a task holds
     the user rows of one (name, salt) at a time while any number of logs pass by.
     """
-    pairs = _pairs(users, logs, "merge", sample_fraction)
+    pairs = _pairs(users, logs, "merge", sample_fraction, hot)
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))
 
 
@@ -102,7 +105,8 @@ def broadcast_fits(df: DataFrame, max_bytes: int, text_columns: list[str]) -> bo
 
 def replicated_join(users: DataFrame, logs: DataFrame,
                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                    sample_fraction: float | None = 0.01) -> DataFrame:
+                    sample_fraction: float | None = 0.01,
+                    hot: DataFrame | None = None) -> DataFrame:
     """Each log row with the last user row of its name, without shuffling the logs.
 
     The last-user table is broadcast when an upper bound of its size (taken over the
@@ -117,31 +121,35 @@ def replicated_join(users: DataFrame, logs: DataFrame,
         joined = log_side.join(F.broadcast(kept), "name")
     else:
         joined = salted_join(log_side, kept, "name", F.col("_spread"), _partitions(logs),
-                             sample_fraction=sample_fraction)
+                             hot=hot, sample_fraction=sample_fraction)
     line = F.concat_ws("\t", "name", F.col("age").cast("string"), "state", "name",
                        "event", "ip_address")
     return joined.select(*TYPED_PAIR_COLUMNS, "user_line", "log_line", line.alias("line"))
 
 
 def ca_user_activity(users: DataFrame, logs: DataFrame, state: str = "CA",
-                     sample_fraction: float | None = 0.01) -> DataFrame:
+                     sample_fraction: float | None = 0.01,
+                     hot: DataFrame | None = None) -> DataFrame:
     """Every pair of a user row with the given state and a log row of the same name."""
     chosen = users.where(F.col("state") == F.lit(state))
-    return repartition_join(chosen, logs, raw=True, sample_fraction=sample_fraction)
+    return repartition_join(chosen, logs, raw=True, sample_fraction=sample_fraction, hot=hot)
 
 
 def bloom_join(users: DataFrame, logs: DataFrame, bloom: DataFrame, raw: bool = False,
                recheck_state: str | None = None, shape: tuple[int, int] | None = None,
-               sample_fraction: float | None = 0.01) -> DataFrame:
+               sample_fraction: float | None = 0.01,
+               hot: DataFrame | None = None) -> DataFrame:
     """Pairs of ``repartition_join`` whose name passes ``bloom``.
 
-    Both sides are probed before the shuffle.  The state is not rechecked unless
-    ``recheck_state`` is given, so false positives and other users of a filtered
-    name stay in; with it, only pairs whose user row has that state remain.
+    The filter is built once (``bloom.fetched``) and both sides are probed before the
+    shuffle.  The state is not rechecked unless ``recheck_state`` is given, so false
+    positives and other users of a filtered name stay in; with it, only pairs whose
+    user row has that state remain.
     """
+    bloom = fetched(bloom)
     users_p = bloom_probe(users, bloom, "name", shape)
     logs_p = bloom_probe(logs, bloom, "name", shape)
-    pairs = _pairs(users_p, logs_p, "shuffle_hash", sample_fraction)
+    pairs = _pairs(users_p, logs_p, "shuffle_hash", sample_fraction, hot)
     if recheck_state is not None:
         pairs = pairs.where(F.col("state") == F.lit(recheck_state))
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))

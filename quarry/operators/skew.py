@@ -25,8 +25,16 @@ def hot_keys(big: DataFrame, key: str, partitions: int, sample_fraction: float =
     broadcast whatever the size of ``big``.  A key with share s gets about
     ``s * partitions`` buckets, at least 2.
     """
-    sampled = big.select(key).where(F.col(key).isNotNull()).sample(
-        fraction=sample_fraction, seed=seed)
+    sampled = big.select(key).sample(fraction=sample_fraction, seed=seed)
+    return hot_keys_of_sample(sampled, key, partitions)
+
+
+def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``hot_keys`` over an already drawn sample of the key column.
+
+    Sampling the raw input before any parsing keeps the extra pass cheap.
+    """
+    sampled = sampled.where(F.col(key).isNotNull())
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total

@@ -14,6 +14,7 @@ from quarry.operators import joins as J
 from quarry.operators import logs as L
 from quarry.operators import records as R
 from quarry.operators import sampling as M
+from quarry.operators import skew as K
 from quarry.operators import sorting as S
 from quarry.operators import words as W
 from quarry.sources.tables import read_table
@@ -27,6 +28,13 @@ def logs_of(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataF
     return R.load_user_logs(read_table(spark, tables_dir, "activity_lines"), strict)
 
 
+def hot_names_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot activity names, estimated from a 1 % sample of the raw activity lines."""
+    lines = read_table(spark, tables_dir, "activity_lines")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return K.hot_keys_of_sample(R.sampled_names(lines), "name", partitions)
+
+
 def ca_users_of(spark: SparkSession, tables_dir: str, state: str = "CA") -> DataFrame:
     return users_of(spark, tables_dir).where(F.col("state") == F.lit(state))
 
@@ -78,18 +86,20 @@ def filter_equals(spark: SparkSession, tables_dir: str, value: str = "CA") -> Da
 
 def repartition_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user-log pair of equal names, by a shuffled hash join."""
-    return J.repartition_join(users_of(spark, tables_dir), logs_of(spark, tables_dir))
+    return J.repartition_join(users_of(spark, tables_dir), logs_of(spark, tables_dir),
+                  hot=hot_names_of(spark, tables_dir))
 
 
 def sort_merge_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user-log pair of equal names, by a sort-merge join streaming the logs."""
-    return J.sort_merge_join(users_of(spark, tables_dir), logs_of(spark, tables_dir))
+    return J.sort_merge_join(users_of(spark, tables_dir), logs_of(spark, tables_dir),
+                  hot=hot_names_of(spark, tables_dir))
 
 
 def replicated_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log row with the last user row of its name, by a broadcast lookup."""
-    return J.replicated_join(users_of(spark, tables_dir),
-                             logs_of(spark, tables_dir)).select(*J.TYPED_PAIR_COLUMNS)
+    return J.replicated_join(users_of(spark, tables_dir), logs_of(spark, tables_dir),
+                             hot=hot_names_of(spark, tables_dir)).select(*J.TYPED_PAIR_COLUMNS)
 
 
 def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +109,8 @@ def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ca_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What California users did: CA user lines paired with activity lines of their name."""
-    return J.ca_user_activity(users_of(spark, tables_dir), logs_of(spark, tables_dir))
+    return J.ca_user_activity(users_of(spark, tables_dir), logs_of(spark, tables_dir),
+                  hot=hot_names_of(spark, tables_dir))
 
 
 def join_fanout_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +143,7 @@ def bloom_merge(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_
 def bloom_probe(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_BITS,
                 num_hashes: int = B.DEFAULT_HASHES) -> DataFrame:
     """Valid activity rows whose name may be a CA user name."""
-    bloom = ca_bloom(spark, tables_dir, num_bits, num_hashes)
+    bloom = B.fetched(ca_bloom(spark, tables_dir, num_bits, num_hashes))
     probed = B.bloom_probe(logs_of(spark, tables_dir), bloom, "name", (num_bits, num_hashes))
     return probed.select(F.col("line_id").alias("log_line_id"), "name", "line")
 
@@ -142,7 +153,7 @@ def bloom_join(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_B
     """User-log pairs whose name passes the CA-user filter; the state is not rechecked."""
     bloom = ca_bloom(spark, tables_dir, num_bits, num_hashes)
     return J.bloom_join(users_of(spark, tables_dir), logs_of(spark, tables_dir), bloom,
-                        shape=(num_bits, num_hashes))
+                        shape=(num_bits, num_hashes), hot=hot_names_of(spark, tables_dir))
 
 
 def bloom_join_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +161,8 @@ def bloom_join_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     bloom = ca_bloom(spark, tables_dir)
     return J.bloom_join(users_of(spark, tables_dir), logs_of(spark, tables_dir), bloom,
                         raw=True, recheck_state="CA",
-                        shape=(B.DEFAULT_BITS, B.DEFAULT_HASHES))
+                        shape=(B.DEFAULT_BITS, B.DEFAULT_HASHES),
+                        hot=hot_names_of(spark, tables_dir))
 
 
 def bloom_fill_report(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_BITS,
