@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.bloom import bloom_probe, fetched
-from quarry.operators.records import PARSED_LOGS_SQL, PARSED_USERS_SQL
-from quarry.operators.skew import salted_join
+from quarry.operators.records import PARSED_LOGS_SQL, PARSED_USERS_SQL, sampled_names
+from quarry.operators.skew import hot_keys_of_sample, salted_join
 
 TYPED_PAIR_COLUMNS = ["name", "user_line_id", "log_line_id", "age", "state", "event",
                       "ip_address"]
@@ -35,6 +35,12 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_names(activity_lines: DataFrame, fraction: float = 0.01) -> DataFrame:
+    """Hot names of raw activity lines, from a sample drawn before parsing."""
+    return hot_keys_of_sample(sampled_names(activity_lines, fraction), "name",
+                              _partitions(activity_lines))
+
+
 def _user_side(users: DataFrame) -> DataFrame:
     return users.select("name", F.col("line_id").alias("user_line_id"), "age", "state",
                         F.col("line").alias("user_line"))

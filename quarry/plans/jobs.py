@@ -122,7 +122,8 @@ def repartition_join_job(user_lines: DataFrame, activity_lines: DataFrame, outpu
     """
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
-    return _write_pairs(J.repartition_join(users, logs, raw=True), output, "errorifexists")
+    pairs = J.repartition_join(users, logs, raw=True, hot=J.hot_names(activity_lines))
+    return _write_pairs(pairs, output, "errorifexists")
 
 
 def streaming_repartition_join_job(user_lines: DataFrame, activity_lines: DataFrame,
@@ -131,7 +132,8 @@ def streaming_repartition_join_job(user_lines: DataFrame, activity_lines: DataFr
     """The pairs of ``repartition_join_job`` by a sort-merge join that streams the logs."""
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
-    return _write_pairs(J.sort_merge_join(users, logs, raw=True), output, "errorifexists")
+    pairs = J.sort_merge_join(users, logs, raw=True, hot=J.hot_names(activity_lines))
+    return _write_pairs(pairs, output, "errorifexists")
 
 
 def replicated_join_job(user_lines: DataFrame, activity_lines: DataFrame, output: str,
@@ -142,7 +144,8 @@ def replicated_join_job(user_lines: DataFrame, activity_lines: DataFrame, output
     """
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
-    joined = J.replicated_join(users, logs).select(*J.TYPED_PAIR_COLUMNS, "line")
+    joined = J.replicated_join(users, logs, hot=J.hot_names(activity_lines)).select(
+        *J.TYPED_PAIR_COLUMNS, "line")
     write_lines(joined, output, "overwrite", column="line")
     return joined
 
@@ -156,12 +159,12 @@ def bloom_join_job(user_lines: DataFrame, activity_lines: DataFrame, filter_path
     only pairs whose user has that state are kept.
     """
     spark = user_lines.sparkSession
-    bloom = read_bloom_file(spark, filter_path)
+    bloom = B.fetched(read_bloom_file(spark, filter_path))
     shape = B.filter_shape(bloom)
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
     pairs = J.bloom_join(users, logs, bloom, raw=True, recheck_state=recheck_state,
-                         shape=shape)
+                         shape=shape, hot=J.hot_names(activity_lines))
     return _write_pairs(pairs, output, "overwrite")
 
 

@@ -14,7 +14,6 @@ from quarry.operators import joins as J
 from quarry.operators import logs as L
 from quarry.operators import records as R
 from quarry.operators import sampling as M
-from quarry.operators import skew as K
 from quarry.operators import sorting as S
 from quarry.operators import words as W
 from quarry.sources.tables import read_table
@@ -30,9 +29,7 @@ def logs_of(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataF
 
 def hot_names_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hot activity names, estimated from a 1 % sample of the raw activity lines."""
-    lines = read_table(spark, tables_dir, "activity_lines")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return K.hot_keys_of_sample(R.sampled_names(lines), "name", partitions)
+    return J.hot_names(read_table(spark, tables_dir, "activity_lines"))
 
 
 def ca_users_of(spark: SparkSession, tables_dir: str, state: str = "CA") -> DataFrame:

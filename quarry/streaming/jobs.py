@@ -99,7 +99,8 @@ def activity_join_stream(spark: SparkSession, users: DataFrame, folder: str, out
 
     def join(batch: DataFrame, batch_id: int) -> None:
         logs = R.load_user_logs(batch.drop("arrived_at"))
-        J.repartition_join(users, logs, raw=True).write.mode("overwrite").parquet(
+        hot = J.hot_names(batch)
+        J.repartition_join(users, logs, raw=True, hot=hot).write.mode("overwrite").parquet(
             f"{output}/batch_id={batch_id}")
 
     writer = landed.writeStream.foreachBatch(join).option("checkpointLocation", checkpoint)
