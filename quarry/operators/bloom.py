@@ -144,8 +144,12 @@ def fetched(bloom: DataFrame) -> DataFrame:
 
 
 def _words_of(bloom: DataFrame, num_bits: int) -> Column:
-    """The filter words as a literal for a fetched filter, else as a scalar subquery."""
-    if num_bits <= LITERAL_MAX_BITS and bloom.isLocal():
+    """The filter words: a literal up to ``LITERAL_MAX_BITS`` bits, else a scalar subquery.
+
+    A literal is read on the driver (cheap for a ``fetched`` filter) and keeps the
+    probe free of per-reference subqueries.
+    """
+    if num_bits <= LITERAL_MAX_BITS:
         return F.lit(list(bloom.first()["words"])).cast("array<bigint>")
     return bloom.select("words").scalar()
 
@@ -154,8 +158,9 @@ def bloom_probe(rows: DataFrame, bloom: DataFrame, key: str = "name",
                 shape: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose ``key`` may be in ``bloom``: no false negatives, some false positives.
 
-    The filter words enter the plan once, as a literal for a fetched filter or as a
-    scalar subquery, so the probe is a plain filter below any later exchange.
+    The filter words enter the plan once, as a literal (bounded by the bit count) or
+    for very large filters as a scalar subquery, so the probe is a plain filter below
+    any later exchange.
     """
     num_bits, num_hashes = shape or filter_shape(bloom)
     pinned, passes, helpers = _probe(rows, _words_of(bloom, num_bits), key,

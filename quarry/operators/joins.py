@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.bloom import bloom_probe, fetched
 from quarry.operators.records import PARSED_LOGS_SQL, PARSED_USERS_SQL, sampled_names
-from quarry.operators.skew import hot_keys_of_sample, salted_join
+from quarry.operators.skew import held, hot_keys_of_sample, salted_join
 
 TYPED_PAIR_COLUMNS = ["name", "user_line_id", "log_line_id", "age", "state", "event",
                       "ip_address"]
@@ -36,9 +36,14 @@ def _partitions(df: DataFrame) -> int:
 
 
 def hot_names(activity_lines: DataFrame, fraction: float = 0.01) -> DataFrame:
-    """Hot names of raw activity lines, from a sample drawn before parsing."""
-    return hot_keys_of_sample(sampled_names(activity_lines, fraction), "name",
-                              _partitions(activity_lines))
+    """Hot names of raw activity lines, from a sample drawn before parsing.
+
+    At most 2 x shuffle-partitions names qualify; they are computed once and held
+    as a local table.
+    """
+    partitions = _partitions(activity_lines)
+    return held(hot_keys_of_sample(sampled_names(activity_lines, fraction), "name",
+                                   partitions), 2 * partitions)
 
 
 def _user_side(users: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SALT = "_salt"
 BUCKETS = "_buckets"
@@ -36,14 +37,26 @@ def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int) -> DataFra
     """
     sampled = sampled.where(F.col(key).isNotNull())
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    share = F.col("n") / total
+    with_total = counts.select(key, "n", F.sum("n").over(Window.partitionBy()).alias("_total"))
+    share = F.col("n") / F.col("_total")
     buckets = F.greatest(F.lit(2), F.least(F.lit(partitions),
                                            F.ceil(share * partitions).cast("int")))
-    return (counts.where(share >= 1.0 / (2 * partitions))
+    return (with_total.where(share >= 1.0 / (2 * partitions))
             .select(key, buckets.alias(BUCKETS)))
 
 
+def held(small: DataFrame, max_rows: int) -> DataFrame:
+    """``small`` computed once and kept as a local table of at most ``max_rows`` rows.
+
+    Used for bounded lookup tables (such as hot keys) that several branches of a plan
+    broadcast: each branch then reuses the rows instead of recomputing them.
+    """
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows, got more")
+    return small.sparkSession.createDataFrame(rows, small.schema)
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column,
                 partitions: int, hot: DataFrame | None = None,
                 sample_fraction: float | None = 0.01, hint: str | None = None,
@@ -56,7 +69,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column,
     off.  ``hint`` is passed to the join of the small side (for example ``merge``).
     """
     if hot is None and sample_fraction is not None:
-        hot = hot_keys(big, key, partitions, sample_fraction)
+        hot = held(hot_keys(big, key, partitions, sample_fraction), 2 * partitions)
     if hot is None:
         right = small.hint(hint) if hint else small
         return big.join(right, key, how)
