@@ -15,14 +15,22 @@ WHITESPACE_CLASS = (
 # A token is a maximal run of non-separator characters (Java regex syntax).
 TOKEN_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 
+# The same separators as code-point ranges, for the regex-free tokenizer.
+WHITESPACE_RANGES = [(0x09, 0x0D), (0x1C, 0x20), (0x1680, 0x1680), (0x2000, 0x2006),
+                     (0x2008, 0x200A), (0x2028, 0x2029), (0x205F, 0x205F), (0x3000, 0x3000)]
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1))
+
 
 def whitespace_tokens(line: Column | str) -> Column:
     """Array of the maximal runs of non-whitespace characters of ``line``.
 
-    A null line gives null; an empty or blank line gives an empty array.
+    A null line gives null; an empty or blank line gives an empty array.  Every
+    separator becomes a space, the line is split at single spaces and the empty
+    pieces are dropped: the same tokens as ``TOKEN_PATTERN``, without a regex.
     """
-    return F.regexp_extract_all(F.col(line) if isinstance(line, str) else line,
-                                F.lit(TOKEN_PATTERN), 0)
+    col = F.col(line) if isinstance(line, str) else line
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " ", -1), "")
 
 
 def space_split(line: Column | str) -> Column:

@@ -117,13 +117,14 @@ def broadcast_fits(df: DataFrame, max_bytes: int, text_columns: list[str]) -> bo
 def replicated_join(users: DataFrame, logs: DataFrame,
                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                     sample_fraction: float | None = 0.01,
-                    hot: DataFrame | None = None) -> DataFrame:
+                    hot_lines: DataFrame | None = None) -> DataFrame:
     """Each log row with the last user row of its name, without shuffling the logs.
 
     The last-user table is broadcast when an upper bound of its size (taken over the
     valid user rows) is at most ``max_broadcast_bytes``; otherwise the join is a
-    salted shuffle join with the same result.  Columns are the typed pair columns
-    plus ``user_line``, ``log_line`` and ``line`` (both records re-rendered).
+    salted shuffle join with the same result, whose hot names come from the raw
+    ``hot_lines`` when given.  Columns are the typed pair columns plus
+    ``user_line``, ``log_line`` and ``line`` (both records re-rendered).
     """
     kept = _user_side(last_per_key(users))
     log_side = _log_side(logs.where(F.col("name").isNotNull()))
@@ -131,6 +132,7 @@ def replicated_join(users: DataFrame, logs: DataFrame,
                       ["name", "state", "line"]):
         joined = log_side.join(F.broadcast(kept), "name")
     else:
+        hot = hot_names(hot_lines) if hot_lines is not None else None
         joined = salted_join(log_side, kept, "name", F.col("_spread"), _partitions(logs),
                              hot=hot, sample_fraction=sample_fraction)
     line = F.concat_ws("\t", "name", F.col("age").cast("string"), "state", "name",

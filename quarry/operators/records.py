@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.pinning import pin_columns
-from quarry.functions.tokens import WHITESPACE_CLASS, whitespace_tokens
+from quarry.functions.tokens import whitespace_tokens
 
 INT_MAX = 2147483647
 
@@ -88,10 +88,9 @@ def sampled_names(lines: DataFrame, fraction: float = 0.01, seed: int = 7) -> Da
     The sample is drawn before parsing, so only the sampled lines are tokenized; it
     serves to estimate which names are hot.
     """
-    first = F.regexp_extract("line", f"^[{WHITESPACE_CLASS}]*([^{WHITESPACE_CLASS}]+)", 1)
     return (lines.select("line").sample(fraction=fraction, seed=seed)
             .where(F.col("line").isNotNull())
-            .select(F.when(first != "", first).alias("name")))
+            .select(F.get(whitespace_tokens("line"), 0).alias("name")))
 
 
 def load_users(user_lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -144,7 +144,7 @@ def replicated_join_job(user_lines: DataFrame, activity_lines: DataFrame, output
     """
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
-    joined = J.replicated_join(users, logs, hot=J.hot_names(activity_lines)).select(
+    joined = J.replicated_join(users, logs, hot_lines=activity_lines).select(
         *J.TYPED_PAIR_COLUMNS, "line")
     write_lines(joined, output, "overwrite", column="line")
     return joined

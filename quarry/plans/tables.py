@@ -95,8 +95,9 @@ def sort_merge_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replicated_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log row with the last user row of its name, by a broadcast lookup."""
-    return J.replicated_join(users_of(spark, tables_dir), logs_of(spark, tables_dir),
-                             hot=hot_names_of(spark, tables_dir)).select(*J.TYPED_PAIR_COLUMNS)
+    return J.replicated_join(
+        users_of(spark, tables_dir), logs_of(spark, tables_dir),
+        hot_lines=read_table(spark, tables_dir, "activity_lines")).select(*J.TYPED_PAIR_COLUMNS)
 
 
 def last_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:

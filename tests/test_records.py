@@ -56,3 +56,16 @@ def test_normalized_records(spark):
 def test_filter_equals_is_case_sensitive(spark):
     users = R.load_users(line_rows(spark, ["a 1 CA", "b 2 ca", "c 3 Ca", "a 4 CA"]))
     assert sorted(r.name for r in R.filter_equals(users).collect()) == ["a", "a"]
+
+
+def test_tokenizer_agrees_with_the_whitespace_regex(spark):
+    import re
+
+    from quarry.functions.tokens import TOKEN_PATTERN, WHITESPACE_CHARS, whitespace_tokens
+    # Made-up lines mixing every separator with the no-break spaces that are not separators.
+    samples = [f"a{c}b" for c in WHITESPACE_CHARS] + [
+        "x y z", " lead", "trail ", "  ", "", "one", "é　ü ß"]
+    df = spark.createDataFrame([(s,) for s in samples], "line string")
+    got = [r.t for r in df.select(whitespace_tokens("line").alias("t")).collect()]
+    java_class = TOKEN_PATTERN.encode().decode("unicode_escape")
+    assert got == [re.findall(java_class, s) for s in samples]
