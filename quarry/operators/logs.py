@@ -25,7 +25,7 @@ def select_app(logs: DataFrame, app_id: str | None) -> DataFrame:
 
 
 def report_lines(rows: DataFrame, all_files: DataFrame, text: str,
-                 partitions: int = 8) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """The text of a per-file log report, one row per output line, in report order.
 
     For every (app_id, file) of ``all_files``: ``Log File: <file>``, then the
@@ -41,6 +41,7 @@ def report_lines(rows: DataFrame, all_files: DataFrame, text: str,
     trailers = all_files.select("app_id", "file", F.lit(2).alias("_kind"),
                                 F.lit(0).cast("bigint").alias("_seq"), F.lit("").alias("value"))
     order = ["app_id", "file", "_kind", "_seq"]
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (headers.unionByName(bodies).unionByName(trailers)
             .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
             .select("value"))

@@ -22,7 +22,7 @@ from quarry.operators import words as W
 from quarry.sources import avro
 from quarry.sources.compression import READ_OPTIONS, write_options
 from quarry.sources.sinks import tab_join, write_lines
-from quarry.sources.text import lf_records, text_scan, text_scan_offsets
+from quarry.sources.text import text_scan, text_scan_offsets
 
 
 def _quarantine(rejected: DataFrame, path: str | None) -> None:
@@ -266,9 +266,10 @@ def compress_splittable(lines: DataFrame, output: str, codec: str = "bzip2",
     spark = lines.sparkSession
     (lines.select(F.col(column).alias("value")).write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records).options(**write_options(codec)).text(output))
-    records = lf_records(spark, output)
-    return records.groupBy(F.col("file").alias("path"), F.col("_block").alias("block_start")).agg(
-        F.count(F.lit(1)).alias("records"))
+    records = spark.read.options(**READ_OPTIONS, lineSep="\n").text(output).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"))
+    return records.groupBy("path", "block_start").agg(F.count(F.lit(1)).alias("records"))
 
 
 def tsv_sink_job(kv: DataFrame, output: str, mode: str = "errorifexists") -> DataFrame:
