@@ -234,3 +234,23 @@ TAGGED_LINES_SQL = f"""{_WITH}
 SELECT name AS key, 0 AS dataset, line_id, line AS data FROM users
 UNION ALL
 SELECT name AS key, 1 AS dataset, line_id, line AS data FROM logs"""
+
+ACTIVITY_PER_STATE_SQL = f"""{_WITH},
+kept AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY file DESC, line_no DESC) AS rn
+  FROM users) WHERE rn = 1)
+SELECT k.state, l.event, count(*) AS events, count(DISTINCT l.name) AS names
+FROM kept k JOIN logs l ON k.name = l.name GROUP BY k.state, l.event"""
+
+REPLICATED_PAIRS_SQL = f"""{_WITH},
+kept AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY file DESC, line_no DESC) AS rn
+  FROM users) WHERE rn = 1)
+SELECT k.name, k.line_id AS user_line_id, l.line_id AS log_line_id, k.age, k.state,
+       l.event, l.ip_address
+FROM kept k JOIN logs l ON k.name = l.name"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT file, count(*) AS rows, count(DISTINCT line_id) AS distinct_lines,
+       count(*) - count(DISTINCT line_id) AS repeated_rows
+FROM activity_lines GROUP BY file HAVING count(*) > count(DISTINCT line_id)"""

@@ -277,3 +277,30 @@ def full_log_rows(spark: SparkSession, tables_dir: str,
                   app_id: str | None = None) -> DataFrame:
     logs = L.select_app(read_table(spark, tables_dir, "task_log_lines"), app_id)
     return logs.select("app_id", "file", "line_no", "line")
+
+
+# --- landing audits and activity summaries -----------------------------------------
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity files delivered more than once: rows, distinct lines and repeated rows.
+
+    A file that lands twice repeats every row with the same line id; counting per file
+    (partially before the shuffle) shows which deliveries a loader must not double.
+    """
+    lines = read_table(spark, tables_dir, "activity_lines")
+    per_file = lines.groupBy("file").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.count_distinct("line_id").alias("distinct_lines"))
+    return (per_file.where(F.col("rows") > F.col("distinct_lines"))
+            .select("file", "rows", "distinct_lines",
+                    (F.col("rows") - F.col("distinct_lines")).alias("repeated_rows")))
+
+
+def activity_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per user state and event: log rows and distinct names, by the last user row.
+
+    Each valid activity row takes the state of the last valid user line of its name
+    (the replicated join's lookup); rows of names without a user are not counted.
+    """
+    pairs = replicated_join(spark, tables_dir)
+    return pairs.groupBy("state", "event").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("name").alias("names"))

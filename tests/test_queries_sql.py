@@ -30,6 +30,9 @@ CASES = [
     (T.kv_text_scan, S.KEY_VALUE_SPLIT_SQL), (T.reservoir_per_split, M.RESERVOIR_PER_FILE_SQL),
     (T.reservoir_total, M.RESERVOIR_WHOLE_JOB_SQL), (T.reservoir_exact_k, M.RESERVOIR_EXACT_SQL),
     (T.extract_marked_logs, L.EXTRACTED_MARKED_LOGS_SQL),
+    (T.replicated_join, J.REPLICATED_PAIRS_SQL),
+    (T.duplicate_deliveries, J.DUPLICATE_DELIVERIES_SQL),
+    (T.activity_per_state, J.ACTIVITY_PER_STATE_SQL),
 ]
 
 
