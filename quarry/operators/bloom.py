@@ -219,7 +219,7 @@ def bloom_from_bytes(encoded: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.lit(0), n - 1), lambda j: _uint32_at(j * 4 + 9)).alias("words"))
 
 
-# Reference SQL (DuckDB) for the CA-user filter of 1,000 bits and 5 hashes, over the
+# DuckDB SQL stating the expected rows for the CA-user filter of 1,000 bits and 5 hashes, over the
 # view user_lines (and activity_lines for the probes).
 def _bit_sql(key: str, i: int, num_bits: int) -> str:
     return (f"(CAST(('0x' || substr(md5('{i}:' || {key}), 1, 15)) AS BIGINT) % {num_bits})")

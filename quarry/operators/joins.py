@@ -193,7 +193,7 @@ def tagged_union(users: DataFrame, logs: DataFrame) -> DataFrame:
                                      "line_id", F.col("line").alias("data"))))
 
 
-# Reference SQL (DuckDB) for the joins, over the views user_lines and activity_lines.
+# DuckDB SQL stating the expected rows for the joins, over the views user_lines and activity_lines.
 _WITH = f"WITH {PARSED_USERS_SQL}, {PARSED_LOGS_SQL}"
 
 USER_LOG_PAIRS_SQL = f"""{_WITH}

@@ -149,7 +149,7 @@ def filter_equals(users: DataFrame, value: str = "CA", column: str = "state") ->
     return users.where(F.col(column) == F.lit(value)).select("line_id", "name")
 
 
-# Reference SQL (DuckDB) for the loaders.  Views user_lines and activity_lines
+# DuckDB SQL stating the expected rows for the loaders.  Views user_lines and activity_lines
 # hold the landing tables.
 _TOKENS_SQL = (r"regexp_extract_all(line, '[^\t-\r\x{1c}-\x{20}\x{1680}\x{2000}-\x{2006}"
                r"\x{2008}-\x{200a}\x{2028}\x{2029}\x{205f}\x{3000}]+', 0)")

@@ -65,7 +65,7 @@ def reservoir_exact_k(lines: DataFrame, k: int = 1000, max_lines: int = 100000,
             .orderBy("_priority", row_id).limit(k).select(*SAMPLE_COLUMNS))
 
 
-# Reference SQL (DuckDB) over the view name_lines, with seed 0.
+# DuckDB SQL stating the expected rows over the view name_lines, with seed 0.
 def _eligible_sql(max_lines: int) -> str:
     return f"""eligible AS (
   SELECT *, CAST(('0x' || substr(md5('0:' || CAST(line_id AS VARCHAR)), 1, 15)) AS BIGINT) AS priority

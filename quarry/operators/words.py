@@ -30,7 +30,7 @@ def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-# Reference SQL (DuckDB) over the view text_lines.
+# DuckDB SQL stating the expected rows over the view text_lines.
 TOKENS_OF_TEXT_LINES_SQL = """
 SELECT line_id, CAST(u.pos - 1 AS INTEGER) AS pos, u.word
 FROM text_lines,

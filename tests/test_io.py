@@ -53,6 +53,7 @@ def test_avro_bytes_round_trip(spark):
 
 
 def test_marker_extraction(spark):
+    # Made-up task-log lines for the test.
     m = L.MARKER
     logs = line_rows(spark, ["x " + m + "hi", "plain", m, m + "a" + m + "b", m.strip() + "x",
                              m.upper() + "y", None])

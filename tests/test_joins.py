@@ -7,6 +7,7 @@ from quarry.operators import joins as J
 from quarry.operators import records as R
 from tests.helpers import line_rows
 
+# Made-up user and activity lines (names, states and addresses) for the test.
 USER_LINES = ["ada\t31\tCA", "bo  +07 NY extra", "ada\t45\tTX", "cy\t28\tCA"]
 LOG_LINES = ["ada\tlogin\t10.0.0.1", "ada\tlogout\t10.0.0.1", "bo view 10.0.0.2",
              "Ada\tlogin\t10.0.0.3", "zed\tlogin\t10.0.0.4"]

@@ -1,4 +1,4 @@
-"""Table queries against their reference SQL in DuckDB, on the small and odd tables."""
+"""Table queries against the DuckDB SQL stating their expected rows, on the small and odd tables."""
 
 import os
 

@@ -7,6 +7,7 @@ from tests.helpers import line_rows
 
 
 def test_whitespace_fields_and_ages(spark):
+    # Made-up user lines for the test.
     lines = ["ada\t31\tCA", "bo  +07 NY extra", "  cy　28　CA  ", "dee x 5 WA",
              "neg -0 TX", "min -2147483648 TX", "zero 031 TX"]
     users = R.load_users(line_rows(spark, lines)).orderBy("line_id").collect()

@@ -31,6 +31,7 @@ def test_activity_load_stream_splits_valid_and_quarantined(spark):
     landing = work + "/landing"
     schema = "line_id bigint, file string, line_no bigint, line string, arrived_at timestamp"
     at = datetime.datetime(2026, 10, 1)
+    # Made-up activity rows for the test, one of them malformed on purpose.
     first = [(1, "f1", 0, "ada login 10.0.0.1", at), (2, "f1", 1, "bad", at),
              (2, "f1", 1, "bad", at)]
     second = [(3, "f2", 0, None, at), (4, "f2", 1, "bo view -", at)]
