@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import logs as L
+from quarry.operators import records as R
 from quarry.operators import sorting as S
 from quarry.plans import jobs
 from quarry.plans.tables import full_log_rows, kv_lines, marked_log_rows
@@ -157,3 +158,32 @@ def range_boundaries_file(spark: SparkSession, tables_dir: str, partitions: int
     write_lines(bounds.select(F.concat_ws("\t", "boundary_id", "key").alias("value"))
                 .coalesce(1), fresh_dir(spark, "boundaries"), "overwrite")
     return bounds
+
+
+def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid user rows; malformed lines are written with their reason to a quarantine table."""
+    (user_lines,) = _tables(spark, tables_dir, "user_lines")
+    return jobs.load_users_checked(user_lines, quarantine=fresh_dir(spark, "users-quarantine"))
+
+
+def load_user_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid activity rows; malformed lines are written with their reason to a quarantine table."""
+    (activity_lines,) = _tables(spark, tables_dir, "activity_lines")
+    return jobs.load_logs_checked(activity_lines,
+                                  quarantine=fresh_dir(spark, "activity-quarantine"))
+
+
+def validate_user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected user lines, written to a quarantine table and read back from it."""
+    (user_lines,) = _tables(spark, tables_dir, "user_lines")
+    out = fresh_dir(spark, "users-quarantine")
+    R.validate_user_lines(user_lines).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected activity lines, written to a quarantine table and read back from it."""
+    (activity_lines,) = _tables(spark, tables_dir, "activity_lines")
+    out = fresh_dir(spark, "activity-quarantine")
+    R.validate_activity_lines(activity_lines).write.parquet(out)
+    return spark.read.parquet(out)
