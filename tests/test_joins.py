@@ -70,3 +70,23 @@ def test_fanout_and_tagged_union(spark):
     assert sum(p for _, _, p in fan.values()) == J.repartition_join(users, logs).count()
     tags = [r.dataset for r in J.tagged_union(users, logs).collect()]
     assert sorted(tags) == [0] * 4 + [1] * 5
+
+
+def test_replicated_join_equals_shuffle_join_after_last_per_key(spark, odd_dir):
+    from quarry.plans import tables as T
+    users, logs = T.users_of(spark, odd_dir), T.logs_of(spark, odd_dir)
+    kept = J.last_per_key(users).select("name", "line_id", "age", "state", "line")
+    via_shuffle = J.repartition_join(kept, logs)
+    via_broadcast = J.replicated_join(users, logs).select(*J.TYPED_PAIR_COLUMNS)
+    assert sorted(map(tuple, via_shuffle.collect())) == sorted(map(tuple, via_broadcast.collect()))
+
+
+def test_exact_join_within_bloom_join_within_all_pairs(spark, odd_dir):
+    from quarry.plans import tables as T
+    users, logs = T.users_of(spark, odd_dir), T.logs_of(spark, odd_dir)
+    bloom = B.bloom_build(users.where(F.col("state") == "CA"), num_bits=256)
+    ids = ["user_line_id", "log_line_id"]
+    exact = {tuple(r) for r in J.ca_user_activity(users, logs).select(*ids).collect()}
+    probed = {tuple(r) for r in J.bloom_join(users, logs, bloom).select(*ids).collect()}
+    every = {tuple(r) for r in J.repartition_join(users, logs).select(*ids).collect()}
+    assert exact <= probed <= every and len(probed) > len(exact)
