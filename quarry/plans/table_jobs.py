@@ -30,7 +30,8 @@ def bloom_filter_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.bloom_filter_build_job(user_lines, out, quarantine=out + "-quarantine")
 
 
-def _saved_ca_filter(spark: SparkSession, tables_dir: str) -> str:
+def saved_ca_filter(spark: SparkSession, tables_dir: str) -> str:
+    """Run the filter build job into a new folder and return the folder."""
     (user_lines,) = _tables(spark, tables_dir, "user_lines")
     path = fresh_dir(spark, "bloom-filter")
     jobs.bloom_filter_build_job(user_lines, path)
@@ -41,7 +42,7 @@ def bloom_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join users and activity through the saved CA-user filter; raw lines out."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "bloom-join")
-    return jobs.bloom_join_job(user_lines, activity_lines, _saved_ca_filter(spark, tables_dir),
+    return jobs.bloom_join_job(user_lines, activity_lines, saved_ca_filter(spark, tables_dir),
                                out, quarantine=out + "-quarantine")
 
 
@@ -49,7 +50,7 @@ def bloom_join_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved-filter join rechecked for state CA: exactly the CA users' activity."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "bloom-join-exact")
-    return jobs.bloom_join_job(user_lines, activity_lines, _saved_ca_filter(spark, tables_dir),
+    return jobs.bloom_join_job(user_lines, activity_lines, saved_ca_filter(spark, tables_dir),
                                out, recheck_state="CA")
 
 

@@ -56,21 +56,26 @@ def word_count_stream(spark: SparkSession, folder: str, output: str, checkpoint:
                       files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
     """Running word counts of text files landing in ``folder``.
 
-    The counts live in the checkpointed state store; after each micro-batch the
-    complete table replaces ``output``.
+    The counts live in the checkpointed state store.  Each micro-batch appends only
+    the words whose counts changed, in its own batch folder, so a batch costs what
+    it changes rather than the whole vocabulary; ``latest_word_counts`` reads the
+    current count of every word.
     """
     lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
              .select(F.col("value").alias("line")))
     counts = W.word_count(lines)
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(output))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def latest_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """(word, count): the count of each word in the latest batch that updated it."""
+    updates = spark.read.parquet(output)
+    return updates.groupBy("word").agg(
+        F.max_by("count", "batch_id").cast("bigint").alias("count"))
+
+
 def activity_load_stream(spark: SparkSession, folder: str, output: str, quarantine: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse landing activity files into valid rows and quarantined malformed lines."""

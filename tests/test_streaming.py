@@ -20,7 +20,7 @@ def test_word_count_stream_resumes(spark):
     write_text(landing, "b.txt", ["y  z", ""])
     S.run_to_end(S.word_count_stream(spark, landing, out, ckpt))
     S.run_to_end(S.word_count_stream(spark, landing, out, ckpt))
-    counts = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
+    counts = {r.word: r["count"] for r in S.latest_word_counts(spark, out).collect()}
     assert counts == {"x": 2, "y": 2, "z": 1, "": 2}
 
 
