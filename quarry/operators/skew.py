@@ -30,10 +30,13 @@ def hot_keys(big: DataFrame, key: str, partitions: int, sample_fraction: float =
     return hot_keys_of_sample(sampled, key, partitions)
 
 
-def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int) -> DataFrame:
+def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int,
+                       min_count: int = 10) -> DataFrame:
     """``hot_keys`` over an already drawn sample of the key column.
 
-    Sampling the raw input before any parsing keeps the extra pass cheap.
+    Sampling the raw input before any parsing keeps the extra pass cheap.  A key
+    also needs ``min_count`` sampled rows, so small inputs, where any sampled key
+    looks frequent, are not salted for nothing.
     """
     sampled = sampled.where(F.col(key).isNotNull())
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -41,7 +44,7 @@ def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int) -> DataFra
     share = F.col("n") / F.col("_total")
     buckets = F.greatest(F.lit(2), F.least(F.lit(partitions),
                                            F.ceil(share * partitions).cast("int")))
-    return (with_total.where(share >= 1.0 / (2 * partitions))
+    return (with_total.where((share >= 1.0 / (2 * partitions)) & (F.col("n") >= min_count))
             .select(key, buckets.alias(BUCKETS)))
 
 
