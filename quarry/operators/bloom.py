@@ -133,11 +133,10 @@ def fetched(bloom: DataFrame) -> DataFrame:
     Its size is fixed by its bit count, so fetching it is bounded; probes of several
     inputs then share one build instead of each re-running it.
     """
-    row = bloom.first()
-    if row is None:
-        raise ValueError("the Bloom filter DataFrame has no row")
-    if row["num_bits"] > LITERAL_MAX_BITS:
+    num_bits, _ = filter_shape(bloom)
+    if num_bits > LITERAL_MAX_BITS:
         return bloom
+    row = bloom.first()
     return bloom.sparkSession.createDataFrame(
         [(row["num_bits"], row["num_hashes"], list(row["words"]))],
         "num_bits int, num_hashes int, words array<bigint>")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 SALT = "_salt"
 BUCKETS = "_buckets"
@@ -40,7 +39,10 @@ def hot_keys_of_sample(sampled: DataFrame, key: str, partitions: int,
     """
     sampled = sampled.where(F.col(key).isNotNull())
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    with_total = counts.select(key, "n", F.sum("n").over(Window.partitionBy()).alias("_total"))
+    # The sample size, as a scalar subquery over the same aggregated counts: no global
+    # window, so no task ever holds all sampled keys.
+    total = counts.select(F.sum("n")).scalar()
+    with_total = counts.withColumn("_total", total)
     share = F.col("n") / F.col("_total")
     buckets = F.greatest(F.lit(2), F.least(F.lit(partitions),
                                            F.ceil(share * partitions).cast("int")))

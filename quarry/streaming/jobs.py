@@ -116,9 +116,12 @@ def bloom_probe_stream(spark: SparkSession, bloom: DataFrame, folder: str, outpu
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep landing activity rows whose name passes ``bloom``, read once at start.
 
-    The filter is fetched to the driver once (its size is fixed by its bit count)
-    and enters the streaming plan as a literal.
+    The filter is fetched to the driver once (its size is fixed by its bit count,
+    at most ``bloom.LITERAL_MAX_BITS``) and enters the streaming plan as a literal.
     """
+    num_bits, _ = B.filter_shape(bloom)
+    if num_bits > B.LITERAL_MAX_BITS:
+        raise ValueError(f"streaming probes take filters of at most {B.LITERAL_MAX_BITS} bits")
     row = bloom.first()
     words = F.lit(list(row["words"])).cast("array<bigint>")
     logs = R.load_user_logs(landed_table(spark, folder, ACTIVITY_SCHEMA).drop("arrived_at"))
