@@ -69,3 +69,26 @@ def test_lzop_roundtrip_keeps_line_order(spark):
     back = jobs.lzop_roundtrip(lines, work + "/c", work + "/r").collect()
     assert sorted((r.file, r.line_no, r.line) for r in back) == sorted(
         [("f1", i, f"l{i}") for i in range(50)] + [("f2", 0, "only")])
+
+
+@pytest.mark.parametrize("codec", ["none", "bzip2"])
+def test_offsets_across_many_splits_of_one_file(spark, codec):
+    folder = scratch()
+    lines = [("w" * (i % 17)) + f" line {i}" + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    df = spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+    jobs.write_lines(df, folder + "/data", "errorifexists", codec)
+    expected, offset = [], 0
+    for line in lines:
+        text = line[:-1] if line.endswith("\r") else line
+        expected.append((offset, text))
+        offset += len(line.encode("utf-8")) + 1
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = text_scan_offsets(spark, folder + "/data")
+        splits = scanned.sparkSession.read.text(folder + "/data").rdd.getNumPartitions()
+        rows = sorted((r.offset, r.line) for r in scanned.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 1 or codec != "none"
+    assert rows == expected
