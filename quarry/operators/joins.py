@@ -254,3 +254,14 @@ DUPLICATE_DELIVERIES_SQL = """
 SELECT file, count(*) AS rows, count(DISTINCT line_id) AS distinct_lines,
        count(*) - count(DISTINCT line_id) AS repeated_rows
 FROM activity_lines GROUP BY file HAVING count(*) > count(DISTINCT line_id)"""
+
+LATE_FILES_SQL = """
+WITH files AS (SELECT file, min(arrived_at) AS arrived_at FROM activity_lines GROUP BY file),
+later AS (
+  SELECT file, arrived_at,
+         min(arrived_at) OVER (ORDER BY file DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS later_min
+  FROM files)
+SELECT file, arrived_at, later_min,
+       CAST(epoch(arrived_at) - epoch(later_min) AS BIGINT) AS delay_seconds
+FROM later WHERE arrived_at > later_min"""

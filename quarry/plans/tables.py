@@ -304,3 +304,36 @@ def activity_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = replicated_join(spark, tables_dir)
     return pairs.groupBy("state", "event").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("name").alias("names"))
+
+
+def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity files that landed after a file later in name order, and by how much.
+
+    For every file f: later_min = the earliest arrival of any file whose name sorts
+    after f; f is late when it arrived after later_min.  The suffix minimum is taken
+    in two steps so no task holds every file: files are range-partitioned by name and
+    scanned per range, and a table of one row per range (bounded by the partition
+    count) carries the minimum of all later ranges.
+    """
+    from pyspark.sql.window import Window
+
+    lines = read_table(spark, tables_dir, "activity_lines")
+    files = lines.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (files.repartitionByRange(parts, "file")
+              .withColumn("_range", F.spark_partition_id()))
+    after = Window.partitionBy("_range").orderBy(F.col("file").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_min", F.min("arrived_at").over(after))
+    per_range = ranged.groupBy("_range").agg(F.min("arrived_at").alias("_range_min"))
+    later_ranges = Window.orderBy(F.col("_range").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = per_range.select("_range", F.min("_range_min").over(later_ranges)
+                               .alias("_carry"))
+    joined = local.join(F.broadcast(carried), "_range")
+    later_min = F.least("_local_min", "_carry")
+    return (joined.withColumn("later_min", later_min)
+            .where(F.col("arrived_at") > F.col("later_min"))
+            .select("file", "arrived_at", "later_min",
+                    (F.unix_timestamp("arrived_at") - F.unix_timestamp("later_min"))
+                    .cast("bigint").alias("delay_seconds")))
