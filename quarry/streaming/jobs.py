@@ -94,19 +94,26 @@ def activity_load_stream(spark: SparkSession, folder: str, output: str, quaranti
 
 
 def activity_join_stream(spark: SparkSession, users: DataFrame, folder: str, output: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, quarantine: str | None = None,
+                         available_now: bool = True) -> StreamingQuery:
     """Join landing activity files with a fixed table of valid users, as raw line pairs.
 
+    Malformed activity lines of each micro-batch go to ``quarantine`` when given.
     Each micro-batch is joined with the salted shuffle join, so a hot name in a
     batch is spread over several tasks.
     """
     landed = landed_table(spark, folder, ACTIVITY_SCHEMA)
 
     def join(batch: DataFrame, batch_id: int) -> None:
-        logs = R.load_user_logs(batch.drop("arrived_at"))
+        parsed = R.parse_activity_lines(batch.drop("arrived_at")).persist()
+        if quarantine is not None:
+            parsed.where(F.col("reason").isNotNull()).select(*R.REJECT_COLUMNS).write.mode(
+                "overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        logs = parsed.where(F.col("reason").isNull()).select(*R.LOG_COLUMNS)
         hot = J.hot_names(batch)
         J.repartition_join(users, logs, raw=True, hot=hot).write.mode("overwrite").parquet(
             f"{output}/batch_id={batch_id}")
+        parsed.unpersist()
 
     writer = landed.writeStream.foreachBatch(join).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
