@@ -273,3 +273,11 @@ candidates AS (SELECT DISTINCT name FROM logs WHERE name NOT IN (SELECT name FRO
 SELECT count(*) AS tested, count(*) FILTER (WHERE """ + _PASS.format(key="name") + """) AS passed,
        CASE WHEN count(*) > 0 THEN passed / tested END AS rate
 FROM candidates""")
+
+CA_BLOOM_SIZE_FOR_ONE_PERCENT_SQL = f"""WITH {PARSED_USERS_SQL},
+keys AS (SELECT CAST(count(DISTINCT name) AS BIGINT) AS keys FROM users WHERE state = 'CA'),
+sized AS (SELECT keys, CAST(greatest(1, ceil(-5.0 * keys / ln(1 - pow(0.01, 1 / 5.0)))) AS BIGINT)
+                 AS num_bits FROM keys)
+SELECT keys, CAST(5 AS INTEGER) AS num_hashes, CAST(0.01 AS DOUBLE) AS target_fp, num_bits,
+       pow(1 - exp(-5.0 * keys / num_bits), 5) AS expected_fp
+FROM sized"""

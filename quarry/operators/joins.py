@@ -265,3 +265,13 @@ later AS (
 SELECT file, arrived_at, later_min,
        CAST(epoch(arrived_at) - epoch(later_min) AS BIGINT) AS delay_seconds
 FROM later WHERE arrived_at > later_min"""
+
+
+def hot_names_sql(partitions: int) -> str:
+    """DuckDB SQL for the names holding at least 1 / (2 x partitions) of the valid logs."""
+    return f"""{_WITH},
+counts AS (SELECT name, count(*) AS rows FROM logs WHERE name IS NOT NULL GROUP BY name),
+total AS (SELECT sum(rows) AS t FROM counts)
+SELECT name, rows, rows / t AS share,
+       CAST(greatest(2, least({partitions}, ceil(rows / t * {partitions}))) AS INTEGER) AS buckets
+FROM counts, total WHERE rows / t >= 1.0 / (2 * {partitions})"""

@@ -337,3 +337,40 @@ def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file", "arrived_at", "later_min",
                     (F.unix_timestamp("arrived_at") - F.unix_timestamp("later_min"))
                     .cast("bigint").alias("delay_seconds")))
+
+
+def bloom_size_for_rate(spark: SparkSession, tables_dir: str, target_fp: float = 0.01,
+                        num_hashes: int = B.DEFAULT_HASHES) -> DataFrame:
+    """The smallest bit count whose CA-user filter keeps the expected false-positive
+    rate at or below ``target_fp``.
+
+    With n distinct keys and k hashes the expected rate at m bits is
+    (1 - exp(-k n / m)) ^ k, which falls as m grows; the smallest m meeting the
+    target is ceil(-k n / ln(1 - target ^ (1 / k))).
+    """
+    keys = ca_users_of(spark, tables_dir).agg(F.count_distinct("name").alias("keys"))
+    k = F.lit(num_hashes).cast("double")
+    bound = -k * F.col("keys") / F.log(1 - F.pow(F.lit(target_fp), 1 / k))
+    bits = F.greatest(F.lit(1), F.ceil(bound)).cast("bigint")
+    rate = F.pow(1 - F.exp(-k * F.col("keys") / F.col("num_bits")), k)
+    return (keys.select(F.col("keys").cast("bigint").alias("keys"),
+                        F.lit(num_hashes).cast("int").alias("num_hashes"),
+                        F.lit(target_fp).alias("target_fp"), bits.alias("num_bits"))
+            .withColumn("expected_fp", rate))
+
+
+def hot_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names holding at least 1 / (2P) of the valid activity rows, counted exactly.
+
+    P is the session's shuffle-partition count.  ``buckets`` is the number of salt
+    buckets the shuffle joins give such a name, about share x P.  At most 2P names
+    qualify.
+    """
+    logs = logs_of(spark, tables_dir).where(F.col("name").isNotNull())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = logs.groupBy("name").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    share = F.col("rows") / total
+    buckets = F.greatest(F.lit(2), F.least(F.lit(parts), F.ceil(share * parts).cast("int")))
+    return counts.where(share >= 1.0 / (2 * parts)).select(
+        "name", "rows", share.alias("share"), buckets.alias("buckets"))

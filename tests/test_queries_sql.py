@@ -72,3 +72,19 @@ def test_late_files_against_brute_force(spark, tmp_path):
         if later and arrivals[f] > min(later):
             want[f] = int((arrivals[f] - min(later)).total_seconds())
     assert got == want and want
+
+
+def test_bloom_size_for_rate(spark, odd_dir):
+    import math
+    sized = T.bloom_size_for_rate(spark, odd_dir)
+    assert_matches_sql(sized, B.CA_BLOOM_SIZE_FOR_ONE_PERCENT_SQL, odd_dir)
+    row = sized.first()
+
+    def rate(m):
+        return (1 - math.exp(-5 * row.keys / m)) ** 5
+    assert rate(row.num_bits) <= 0.01 < rate(row.num_bits - 1)
+
+
+def test_hot_name_report(spark, odd_dir):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(T.hot_name_report(spark, odd_dir), J.hot_names_sql(parts), odd_dir)
