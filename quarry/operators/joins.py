@@ -29,6 +29,9 @@ TYPED_PAIR_COLUMNS = ["name", "user_line_id", "log_line_id", "age", "state", "ev
 RAW_PAIR_COLUMNS = ["name", "user_line_id", "log_line_id", "user_line", "log_line"]
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest user side per shuffle partition that a hash join may hold in memory; a
+# hash join's build side cannot spill, so beyond this the join sorts and merges.
+DEFAULT_HASH_BUILD_BYTES = 128 * 1024 * 1024
 
 
 def _partitions(df: DataFrame) -> int:
@@ -69,13 +72,17 @@ def _pairs(users: DataFrame, logs: DataFrame, hint: str, sample_fraction: float
 
 def repartition_join(users: DataFrame, logs: DataFrame, raw: bool = False,
                      sample_fraction: float | None = 0.01,
-                     hot: DataFrame | None = None) -> DataFrame:
+                     hot: DataFrame | None = None,
+                     max_build_bytes: int = DEFAULT_HASH_BUILD_BYTES) -> DataFrame:
     """Every (user row, log row) pair with equal names, by a shuffled hash join.
 
     ``raw`` returns the raw lines instead of the typed fields.  ``hot`` gives the hot
     names to salt (see ``skew.hot_keys``); by default they are sampled from ``logs``.
+    The users of one partition are hashed in memory only while an upper bound of
+    their size stays under ``max_build_bytes``; larger inputs take the sort-merge
+    join, which spills, with the same rows.
     """
-    pairs = _pairs(users, logs, "shuffle_hash", sample_fraction, hot)
+    pairs = _pairs(users, logs, hash_or_merge(users, max_build_bytes), sample_fraction, hot)
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))
 
 
@@ -103,6 +110,14 @@ def last_per_key(users: DataFrame, key: str = "name") -> DataFrame:
             .select(key, "u.line_id", "u.age", "u.state", "u.line"))
 
 
+def hash_or_merge(users: DataFrame, max_build_bytes: int) -> str:
+    """``shuffle_hash`` when the users per shuffle partition fit ``max_build_bytes``,
+    else ``merge``."""
+    budget = max_build_bytes * _partitions(users)
+    fits = broadcast_fits(users.select("name", "line"), budget, ["name", "line"])
+    return "shuffle_hash" if fits else "merge"
+
+
 def broadcast_fits(df: DataFrame, max_bytes: int, text_columns: list[str]) -> bool:
     """Whether ``df`` stays under ``max_bytes``, by an upper bound computed on the cluster.
 
@@ -162,7 +177,8 @@ def bloom_join(users: DataFrame, logs: DataFrame, bloom: DataFrame, raw: bool =
     bloom = fetched(bloom)
     users_p = bloom_probe(users, bloom, "name", shape)
     logs_p = bloom_probe(logs, bloom, "name", shape)
-    pairs = _pairs(users_p, logs_p, "shuffle_hash", sample_fraction, hot)
+    strategy = hash_or_merge(users, DEFAULT_HASH_BUILD_BYTES)
+    pairs = _pairs(users_p, logs_p, strategy, sample_fraction, hot)
     if recheck_state is not None:
         pairs = pairs.where(F.col("state") == F.lit(recheck_state))
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))

@@ -73,3 +73,14 @@ def test_salted_join_spreads_a_hot_name_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(r["count"] for r in per_task) == 4000
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 4000
+
+
+def test_large_user_sides_take_the_sort_merge_join(spark):
+    users = R.load_users(line_rows(spark, USERS))
+    logs = R.load_user_logs(line_rows(spark, LOGS))
+    assert J.hash_or_merge(users, 1 << 20) == "shuffle_hash"
+    assert J.hash_or_merge(users, 0) == "merge"
+    small = sorted(map(tuple, J.repartition_join(users, logs, sample_fraction=None).collect()))
+    large = sorted(map(tuple, J.repartition_join(users, logs, sample_fraction=None,
+                                                 max_build_bytes=0).collect()))
+    assert small == large and len(small) == 3
