@@ -4,7 +4,8 @@ All joins return the same pairs for a name with u user rows and l log rows (u x
 except ``replicated_join``, which first keeps only the last user row per name.  They
 differ in how Spark runs them:
 
-* ``repartition_join``  shuffles both sides and hashes the user side per task;
+* ``repartition_join``  shuffles both sides and hashes the user side per task while
+  it fits in memory (sort-merge otherwise);
 * ``sort_merge_join``   shuffles and sorts both sides and streams the logs, holding
   only the user rows of one name at a time, so any number of logs per name fits;
 * ``replicated_join``   broadcasts the (size-checked) user table and never shuffles
