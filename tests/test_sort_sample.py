@@ -75,3 +75,21 @@ def test_bounded_key_sample_limits(spark):
     assert len({r.file for r in rows}) <= 10 and 0 < len(rows) <= 10000
     capped = S.bounded_key_sample(kv, rate=1.0, cap=50, seed=5).collect()
     assert len(capped) == 50
+
+
+def test_seeded_priorities_pick_lines_uniformly(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from quarry.functions.hashing import seeded_hash
+
+    seeds, lines, k = 400, 50, 10
+    draws = (spark.range(lines).withColumnRenamed("id", "line_id")
+             .withColumn("seed", F.explode(F.sequence(F.lit(0), F.lit(seeds - 1))))
+             .withColumn("priority", seeded_hash(F.col("seed").cast("string"), F.col("line_id"))))
+    picked = draws.withColumn("r", F.row_number().over(
+        Window.partitionBy("seed").orderBy("priority", "line_id"))).where(F.col("r") <= k)
+    counts = {r.line_id: r["count"] for r in picked.groupBy("line_id").count().collect()}
+    expected = seeds * k / lines
+    assert len(counts) == lines
+    assert all(0.5 * expected < c < 1.5 * expected for c in counts.values())
