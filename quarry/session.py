@@ -34,14 +34,16 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs, checkpoints and lineage cuts.
 
-    It is the session's ``spark.checkpoint.dir``; callers that run without one
-    must set it before using the jobs.
+    It is the session's ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``; one of them must name a folder every executor
+    can reach.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        raise RuntimeError("set spark.checkpoint.dir (or call setCheckpointDir) to a folder "
+                           "all executors share")
     return configured.rstrip("/")
 
 

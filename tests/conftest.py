@@ -23,8 +23,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = build_session("local[4]", "quarry-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
