@@ -92,3 +92,16 @@ def test_offsets_across_many_splits_of_one_file(spark, codec):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert splits > 1 or codec != "none"
     assert rows == expected
+
+
+@pytest.mark.parametrize("codec", ["gzip", "bzip2", "lzop"])
+def test_word_counts_are_the_same_for_every_codec(spark, codec):
+    lines = ["the cat  sat", "", "The cat.", "a\tb c\r", "x\ry"]
+    df = spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+    plain, packed = scratch() + "/plain", scratch() + "/packed"
+    jobs.write_lines(df, plain)
+    jobs.write_lines(df, packed, codec=codec)
+    counts = {r.word: r["count"] for r in jobs.word_count_of_folder(spark, plain).collect()}
+    again = {r.word: r["count"] for r in jobs.word_count_of_folder(spark, packed).collect()}
+    assert counts == again
+    assert counts[""] == 2 and counts["cat"] == 2 and counts["x"] == 1 and counts["y"] == 1
