@@ -104,4 +104,5 @@ def test_word_counts_are_the_same_for_every_codec(spark, codec):
     counts = {r.word: r["count"] for r in jobs.word_count_of_folder(spark, plain).collect()}
     again = {r.word: r["count"] for r in jobs.word_count_of_folder(spark, packed).collect()}
     assert counts == again
-    assert counts[""] == 2 and counts["cat"] == 2 and counts["x"] == 1 and counts["y"] == 1
+    assert counts[""] == 2 and counts["cat"] == 1 and counts["cat."] == 1
+    assert counts["x"] == 1 and counts["y"] == 1 and counts["a\tb"] == 1 and counts["c"] == 1
