@@ -41,3 +41,35 @@ def test_probe_runs_before_the_shuffle(spark):
     exchange = plan.index("Exchange hashpartitioning(name")
     assert "getbit" in plan[exchange:]
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_needed_columns(spark, sf_small):
+    from quarry.plans import tables as T
+    plan = executed(T.filter_equals(spark, sf_small))
+    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    plan = executed(T.word_count(spark, sf_small))
+    assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_word_count_aggregates_before_the_shuffle(spark, sf_small):
+    from quarry.plans import tables as T
+    plan = T.word_count(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+
+
+def test_replicated_join_never_shuffles_the_logs(spark, sf_small):
+    from quarry.plans import tables as T
+    plan = executed(T.replicated_join(spark, sf_small))
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_per_split_sample_limits_rows_before_the_shuffle(spark, sf_small):
+    from quarry.plans import tables as T
+    plan = executed(T.reservoir_per_split(spark, sf_small))
+    assert "WindowGroupLimit" in plan
