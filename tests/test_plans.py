@@ -73,3 +73,9 @@ def test_per_split_sample_limits_rows_before_the_shuffle(spark, sf_small):
     from quarry.plans import tables as T
     plan = executed(T.reservoir_per_split(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_small_filters_enter_the_probe_as_a_literal(spark, sf_small):
+    from quarry.plans import tables as T
+    plan = executed(T.bloom_join(spark, sf_small))
+    assert "getbit" in plan and "Subquery" not in plan
