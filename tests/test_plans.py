@@ -79,3 +79,17 @@ def test_small_filters_enter_the_probe_as_a_literal(spark, sf_small):
     from quarry.plans import tables as T
     plan = executed(T.bloom_join(spark, sf_small))
     assert "getbit" in plan and "Subquery" not in plan
+
+
+def test_salted_sort_merge_join_streams_logs_and_buffers_users(spark):
+    users, logs = sides(spark)
+    hot = spark.createDataFrame([("a", 4)], "name string, _buckets int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(J.sort_merge_join(users, logs, hot=hot))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    join_line = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "_salt" in join_line and "Inner" in join_line
+    streamed = plan[plan.index("SortMergeJoin"):]
+    assert streamed.index("event") < streamed.index("age")
