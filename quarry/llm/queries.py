@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, language, main_text, mixing, quality
+from quarry.llm import (fingerprints, language, main_text, mixing, pieces, quality, secret_scan,
+                        toxicity)
 from quarry.sources.tables import read_table
 
 
@@ -62,3 +63,31 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
     pages = main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a classifier that learns from two thirds of the
+    labels; documents whose crc32 of the doc_id leaves 1 by 3 are held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    weights = toxicity.learn_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    return toxicity.score_toxicity(docs, weights).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token in the documents that looks like a secret, with the forest's verdict."""
+    docs = read_table(spark, tables_dir, "documents")
+    forest = secret_scan.train_forest(secret_scan.example_findings(spark))
+    return secret_scan.scan_secrets(docs, forest).drop("token")
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its exact text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = pieces.decode_documents(pieces.encode_documents(docs))
+    return decoded.select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
