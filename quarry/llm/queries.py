@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (fingerprints, language, main_text, mixing, pieces, quality, secret_scan,
-                        toxicity)
+from quarry.llm import (language, main_text, mixing, near_duplicates, pieces,
+                        quality, secret_scan, toxicity)
 from quarry.sources.tables import read_table
 
 
@@ -23,25 +23,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats")
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text (the last third replaced by the
-    start of the next document), and how alike they and the next document's are."""
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.in_ranges(docs, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    docs = fingerprints.with_fingerprint(docs, "text", "own")
-    docs = fingerprints.with_next(docs, ["text", "own"])
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "own", "next_own",
-                       fingerprints.edited_text(F.col("text"), F.col("next_text")).alias("edited"))
-    docs = fingerprints.with_fingerprint(docs, "edited", "changed")
-    return docs.select(
-        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        fingerprints.fingerprint_text(F.col("own")).alias("fingerprint"),
-        fingerprints.fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
-
-
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document, and whether it passes the quality rules."""
     return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
@@ -91,3 +72,9 @@ def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles share 85 % of their union."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicates(docs, shingle_words=3, percent=85)
