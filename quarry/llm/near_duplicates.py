@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import saved
 
 PAIRED_BUCKET = 24           # largest bucket in which every pair is compared
-HUBS = 4                     # members that all others of a larger bucket are compared with
+SLOTS = 1 << 25
+HUBS = 2                     # members that all others of a larger bucket are compared with
 BAND_HASHES = 3              # minima joined into one band
 BANDS = 8                    # bands in each of the two collections; BANDS ** 2 table keys
 
@@ -99,10 +100,30 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return small.union(large).distinct()
 
 
+def _slots(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the remainders of ``ids`` by SLOTS: 4 MB whatever their number.
+
+    It picks the documents whose sets are needed where they are read, so that no other text
+    is shuffled. When it fills up, more sets are made than needed.
+    """
+    slot = F.pmod("id", F.lit(SLOTS))
+    words = ids.groupBy(F.shiftright(slot, 15).cast("int").alias("word")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(0x7FFF))).alias("bits")).collect()
+    bitmap = np.zeros((SLOTS >> 15, 4096), np.uint8)
+    for word, bits in words:
+        bitmap[word] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets share at least ``percent`` of their union."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = _slots(ids)
+
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            slot = batch["doc_id"].to_numpy() % SLOTS
+            batch = batch[(wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1]
             yield pd.DataFrame({"id": batch["doc_id"], "shingles": [
                 np.unique((shingle_set(t, size) >> np.uint64(16)).astype("<u4")).tobytes()
                 for t in batch["text"]]})
@@ -117,8 +138,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             found.append(100 * shared >= percent * (len(both) - shared))
         return pd.Series(found, dtype=bool)
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInPandas(
+    sets = saved(docs.where("doc_id is not null").mapInPandas(
         collect, "id long, shingles binary").dropDuplicates(["id"]), "near-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("a_set", "b_set")).select(
