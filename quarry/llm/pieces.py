@@ -12,19 +12,21 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"            # stands for a space in the vocabulary file
-SLICE_BYTES = 2_000_000      # text encoded at once
-REMEMBERED = 400_000         # chunks whose pieces an encoder keeps
+SLICE_BYTES = 1_000_000      # text encoded at once
+REMEMBERED = 250_000         # chunks whose pieces an encoder keeps
 UNKNOWN_PENALTY = 10.0       # below the lowest score, for a character without a piece
 
 
@@ -196,15 +198,15 @@ class Encoder:
         self.number: dict[bytes, int] = {}
         self.ids, self.counts = np.empty(0, np.int32), np.empty(0, np.int64)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The piece ids of each text."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all texts one after another, and where those of each text end."""
         number, known = self.number, len(self.number)
         found = [self.vocabulary.chunks.findall(b" " + t.encode("utf-8", "surrogatepass"))
                  if t else [] for t in texts]
         codes = np.array([number.setdefault(c, len(number)) for chunks in found for c in chunks],
                          np.int64)
         if not len(codes):
-            return [np.empty(0, np.int32) for _ in texts]
+            return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
         ids, counts = best_pieces(self.vocabulary, list(islice(number, known, None)))
         self.ids = np.concatenate((self.ids, ids))
         self.counts = np.concatenate((self.counts, counts))
@@ -214,7 +216,7 @@ class Encoder:
         last = np.append(0, ends)[np.cumsum([len(chunks) for chunks in found])]
         if len(number) > REMEMBERED:
             self.forget()
-        return np.split(flat, last[:-1])
+        return flat, last
 
 
 def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
@@ -223,17 +225,34 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
         "utf-8", "replace")
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """``texts`` in runs of about SLICE_BYTES characters."""
-    waiting, size = [], 0
-    for text in texts:
-        waiting.append(text)
-        size += len(text)
-        if size >= SLICE_BYTES:
-            yield waiting
-            waiting, size = [], 0
-    if waiting:
-        yield waiting
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of about SLICE_BYTES of text, to bound the memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+            yield batch.slice(a, b - a)
+
+
+def _with_column(docs: DataFrame, name: str, kind: T.DataType,
+                 column_of: Callable) -> DataFrame:
+    """``docs`` with the column ``name`` that ``column_of`` makes from slices of rows."""
+    docs = docs.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = column_of()
+        for part in _slices(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns, make(part)],
+                                             [*part.schema.names, name])
+
+    return docs.mapInArrow(add, T.StructType(
+        [*docs.schema.fields, T.StructField(name, kind)]))
+
+
+def _shared_vocabulary(docs: DataFrame, model_file: str | None) -> Broadcast:
+    """The vocabulary for all executors, which need not have the file."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return docs.sparkSession.sparkContext.broadcast(load_vocabulary(path))
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -242,26 +261,22 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     All rows and columns are kept (an earlier piece_ids column is replaced). ``model_file``
     defaults to piece_bpe_32k.model in $TOKENIZER_DIR; executors get it with the job.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(
-        model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    vocabulary = _shared_vocabulary(docs, model_file)
 
-    @F.pandas_udf("array<int>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoder() -> Callable:
         encoder = Encoder(vocabulary.value)
-        for texts in batches:
-            yield pd.Series([ids for part in _slices(texts.tolist())
-                             for ids in encoder.encode(part)], dtype=object)
-
-    return docs.withColumn("piece_ids", cut(F.coalesce("text", F.lit(""))))
 
+        def make(part: pa.RecordBatch) -> pa.Array:
+            ids, ends = encoder.encode(part["text"].to_pylist())
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+        return make
 
-def decode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """``docs`` with ``decoded``: the text of the column piece_ids (null: empty)."""
-    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(
-        model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    return _with_column(docs, "piece_ids", T.ArrayType(T.IntegerType()), encoder)
 
-    @F.pandas_udf("string")
-    def join(rows: pd.Series) -> pd.Series:
-        return pd.Series([decode(vocabulary.value, ids) for ids in rows], dtype=object)
 
-    return docs.withColumn("decoded", join(F.coalesce("piece_ids", F.array().cast("array<int>"))))
+def decode_documents(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """``docs`` (text, piece_ids) with ``decoded``: the text of its pieces (null: empty)."""
+    vocabulary = _shared_vocabulary(docs, model_file)
+    return _with_column(docs, "decoded", T.StringType(), lambda: lambda part: pa.array(
+        [decode(vocabulary.value, ids.values.to_numpy() if ids.is_valid else ())
+         for ids in part["piece_ids"]], pa.string()))
