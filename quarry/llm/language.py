@@ -55,10 +55,13 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 2000, size: int
     id. Rows without a language are left out; languages without a letter get no profile.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
-    counts = labelled.groupBy("lang").count().withColumnRenamed("lang", "of")
+    # One number per language comes to the driver, so no text is shuffled to be sampled.
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return {}
+    size_of = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(counts, F.col("lang") == F.col("of")).where(
-        draw * F.col("count") < docs_per_language).select("lang", "text")
+    sample = labelled.where(draw * size_of < docs_per_language).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
