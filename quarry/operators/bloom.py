@@ -32,12 +32,14 @@ def _assemble(word_values: DataFrame, num_bits: int, num_hashes: int,
               group: list[str] | None = None) -> DataFrame:
     """Collect (word, value) rows, at most ``num_words`` per group, into filter rows."""
     group = group or []
-    collected = F.map_from_entries(F.collect_list(
-        F.when(F.col("word").isNotNull(), F.struct("word", "value"))))
+    collected = F.collect_list(F.when(F.col("word").isNotNull(), F.struct("word", "value")))
     agg = (word_values.groupBy(*group) if group else word_values).agg(collected.alias("m"))
-    words = F.transform(F.sequence(F.lit(0), F.lit(num_words(num_bits) - 1)),
-                        lambda j: F.coalesce(F.try_element_at(F.col("m"), j.cast("int")),
-                                             F.lit(0).cast("bigint")))
+    # A zero for every word sorts before the collected value; the last of each word stays.
+    zeros = F.transform(F.sequence(F.lit(0), F.lit(num_words(num_bits) - 1)), lambda j: F.struct(
+        j.cast("int").alias("word"), F.lit(0).cast("bigint").alias("value")))
+    agg = pin_columns(agg, _all=F.sort_array(F.concat("m", zeros)))
+    last = F.filter("_all", lambda x, i: ~x["word"].eqNullSafe(F.get("_all", i + 1)["word"]))
+    words = F.transform(last, lambda x: x["value"])
     return agg.select(*group, F.lit(num_bits).cast("int").alias("num_bits"),
                       F.lit(num_hashes).cast("int").alias("num_hashes"),
                       words.alias("words"))

@@ -29,8 +29,8 @@ class MalformedInputError(RuntimeError):
 
 def _age_checks(token: Column) -> tuple[Column, Column]:
     """(is a 32-bit integer written as optional sign and ASCII digits, its value)."""
-    shaped = token.rlike("^[+-]?[0-9]+$")
-    magnitude = F.regexp_extract(token, "^[+-]?0*([0-9]*)$", 1)
+    shaped = token.rlike(r"\A[+-]?[0-9]+\z")
+    magnitude = F.regexp_extract(token, r"\A[+-]?0*([0-9]*)\z", 1)
     negative = F.startswith(token, F.lit("-"))
     limit = F.when(negative, F.lit(INT_MAX + 1)).otherwise(F.lit(INT_MAX))
     in_range = (F.length(magnitude) <= 10) & (

@@ -19,9 +19,10 @@ from quarry.operators import joins as J
 from quarry.operators import records as R
 from quarry.operators import sorting as S
 from quarry.operators import words as W
+from quarry.session import fresh_dir
 from quarry.sources import avro
 from quarry.sources.compression import READ_OPTIONS, write_options
-from quarry.sources.sinks import tab_join, write_lines
+from quarry.sources.sinks import require_absent, tab_join, write_lines
 from quarry.sources.text import text_scan, text_scan_offsets
 
 
@@ -82,8 +83,7 @@ def sorted_word_count_job(spark: SparkSession, lines: DataFrame, output: str,
     """
     counts = W.word_count(lines)
     ordered = counts.repartitionByRange(partitions, "word").sortWithinPartitions("word")
-    write_lines(ordered.select(tab_join("word", "count").alias("value")), output, "overwrite")
-    return S.with_part_and_pos(ordered, "word", "count")
+    return _write_parts(S.with_part_and_pos(ordered, "word", "count"), partitions, output)
 
 
 # --- Bloom filter files ------------------------------------------------------------
@@ -120,6 +120,7 @@ def repartition_join_job(user_lines: DataFrame, activity_lines: DataFrame, outpu
 
     Writes ``user_line TAB log_line``; fails without writing when ``output`` exists.
     """
+    require_absent(user_lines.sparkSession, output)
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
     pairs = J.repartition_join(users, logs, raw=True, hot=J.hot_names(activity_lines))
@@ -130,6 +131,7 @@ def streaming_repartition_join_job(user_lines: DataFrame, activity_lines: DataFr
                                    output: str, strict: bool = False,
                                    quarantine: str | None = None) -> DataFrame:
     """The pairs of ``repartition_join_job`` by a sort-merge join that streams the logs."""
+    require_absent(user_lines.sparkSession, output)
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
     pairs = J.sort_merge_join(users, logs, raw=True, hot=J.hot_names(activity_lines))
@@ -159,7 +161,8 @@ def bloom_join_job(user_lines: DataFrame, activity_lines: DataFrame, filter_path
     only pairs whose user has that state are kept.
     """
     spark = user_lines.sparkSession
-    bloom = B.fetched(read_bloom_file(spark, filter_path))
+    saved_filters = B.bloom_from_bytes(avro.avro_bytes_scan(spark, filter_path))
+    bloom = B.fetched(read_bloom_file(spark, filter_path, *B.filter_shape(saved_filters)))
     shape = B.filter_shape(bloom)
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
@@ -170,25 +173,33 @@ def bloom_join_job(user_lines: DataFrame, activity_lines: DataFrame, filter_path
 
 # --- sorts and samples -------------------------------------------------------------
 
+def _write_parts(rows: DataFrame, partitions: int, output: str) -> DataFrame:
+    """Write sorted rows (part, pos, key, value) as ``key TAB value``, one file per part.
+
+    The sort runs once: its rows are saved, and both the files and the returned rows come
+    from there (sampled ranges may differ from run to run).
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, "sorted-rows")
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    ordered = rows.repartitionById(partitions, F.col("part")).sortWithinPartitions("pos")
+    write_lines(ordered.select(tab_join(*rows.columns[2:]).alias("value")), output, "overwrite")
+    return rows
+
 def secondary_sort_job(person_lines: DataFrame, output: str, partitions: int = 1) -> DataFrame:
     """Person names sorted by (last, first) with each last name in one part.
 
     Writes ``last_name TAB first_name``, one file per part, replacing ``output``.
     """
     people = S.split_key_value(person_lines, key="last_name", value="first_name")
-    ordered = S.secondary_sort(people, partitions)
-    write_lines(ordered.select(tab_join("last_name", "first_name").alias("value")), output,
-                "overwrite")
-    return ordered
+    return _write_parts(S.secondary_sort(people, partitions), partitions, output)
 
 
 def people_total_sort_job(person_lines: DataFrame, output: str, partitions: int = 2) -> DataFrame:
     """Person names in global (last, first) order, one ordered file per range part."""
     people = S.split_key_value(person_lines, key="last_name", value="first_name")
-    ordered = S.people_total_sort(people, partitions)
-    write_lines(ordered.select(tab_join("last_name", "first_name").alias("value")), output,
-                "overwrite")
-    return ordered
+    return _write_parts(S.people_total_sort(people, partitions), partitions, output)
 
 
 def total_sort_job(name_lines: DataFrame, output: str, boundary_output: str,
@@ -203,8 +214,7 @@ def total_sort_job(name_lines: DataFrame, output: str, boundary_output: str,
     write_lines(bounds.orderBy("boundary_id").select(
         tab_join("boundary_id", "key").alias("value")).coalesce(1), boundary_output, "overwrite")
     ordered = S.total_order_sort(kv, partitions, S.boundary_list(bounds))
-    write_lines(ordered.select(tab_join("key", "value").alias("value")), output, "overwrite")
-    return ordered
+    return _write_parts(ordered, partitions, output)
 
 
 def sampler_job(spark: SparkSession, folder: str, output: str, k: int = 10,

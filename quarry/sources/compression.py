@@ -28,9 +28,6 @@ READ_OPTIONS = {
     "io.compression.codecs": ",".join(c for c in CODEC_CLASSES.values() if c),
 }
 
-# Codecs whose files Spark can split inside one file for parallel reading.
-SPLITTABLE = {"none", "bzip2"}
-
 
 def codec_class(codec: str) -> str | None:
     try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.compression import write_options
@@ -19,6 +19,13 @@ def tab_join(*columns: Column | str) -> Column:
     return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists, before a job writes anything else."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at):
+        raise FileExistsError(f"output {path} exists")
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists",
                 codec: str = "none", column: str = "value") -> None:
     """Write one string column as text part files, in the row order of each partition.

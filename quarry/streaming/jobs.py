@@ -18,12 +18,19 @@ from quarry.operators import joins as J
 from quarry.operators import logs as L
 from quarry.operators import records as R
 from quarry.operators import words as W
+from quarry.session import fresh_dir
+from quarry.sources.compression import READ_OPTIONS
 
 ACTIVITY_SCHEMA = ("line_id BIGINT, file STRING, line_no BIGINT, line STRING, "
                    "arrived_at TIMESTAMP")
 TASK_LOG_SCHEMA = "line_id BIGINT, app_id STRING, file STRING, line_no BIGINT, line STRING"
 
 
+# The file source skips files much older than the newest it has seen; a hundred years keeps
+# every late one.
+KEEP_LATE_FILES = {"maxFileAge": "36500d"}
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
@@ -33,7 +40,7 @@ def landed_table(spark: SparkSession, folder: str, schema: str,
                  files_per_batch: int = 4) -> DataFrame:
     """Rows of Parquet files landing in ``folder``, oldest file first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .options(**KEEP_LATE_FILES).parquet(folder))
 
 
 def _batch_writer(output: str):
@@ -61,7 +68,8 @@ def word_count_stream(spark: SparkSession, folder: str, output: str, checkpoint:
     it changes rather than the whole vocabulary; ``latest_word_counts`` reads the
     current count of every word.
     """
-    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .options(**KEEP_LATE_FILES, **READ_OPTIONS).text(folder)
              .select(F.col("value").alias("line")))
     counts = W.word_count(lines)
     writer = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(output))
@@ -100,8 +108,12 @@ def activity_join_stream(spark: SparkSession, users: DataFrame, folder: str, out
 
     Malformed activity lines of each micro-batch go to ``quarantine`` when given.
     Each micro-batch is joined with the salted shuffle join, so a hot name in a
-    batch is spread over several tasks.
+    batch is spread over several tasks. ``users`` is saved before the stream starts, so
+    later changes of its files do not reach it.
     """
+    fixed = fresh_dir(spark, "stream-users")
+    users.write.parquet(fixed)
+    users = spark.read.parquet(fixed)
     landed = landed_table(spark, folder, ACTIVITY_SCHEMA)
 
     def join(batch: DataFrame, batch_id: int) -> None:
