@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.common import saved
+
 # Terms for groups of people, by kind; a swap stays within a kind.
 IDENTITY_TERMS = (
     "muslim christian jewish hindu buddhist catholic protestant sikh atheist".split(),
@@ -114,8 +116,9 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, fairness: float
     rate = max_rows / max(1, labelled.count())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     split = F.pandas_udf(lambda texts: texts.map(lambda t: list(words_of(t))), "array<string>")
-    rows = labelled.where(draw < rate).select(
-        F.col("toxic").cast("int").alias("toxic"), split(F.coalesce("text", F.lit(""))).alias("words"))
+    rows = saved(labelled.where(draw < rate).select(
+        F.col("toxic").cast("int").alias("toxic"),
+        split(F.coalesce("text", F.lit(""))).alias("words")), "labelled-words")
     words = telling_words(rows)
     known = F.array(*map(F.lit, dict.fromkeys([*words, *KIND_OF])))
     found = rows.select("toxic", F.array_intersect("words", known).alias("words")).toPandas()
