@@ -65,8 +65,9 @@ def parse_user_lines(lines: DataFrame) -> DataFrame:
         "line", reason.alias("reason"))
 
 
-def parse_activity_lines(lines: DataFrame) -> DataFrame:
-    """All activity lines with parsed fields and ``reason`` (null for valid lines)."""
+def parse_activity_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """All activity lines with parsed fields, ``reason`` (null for valid lines) and the
+    columns ``keep``."""
     tok = F.col("_tok")
     reason = (F.when(F.col("line").isNull(), F.lit(REASON_NULL))
               .when(F.size(tok) < 3, F.lit(REASON_TOO_FEW_FIELDS)))
@@ -74,7 +75,7 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id", "file", "line_no",
         F.get(tok, 0).alias("name"), F.get(tok, 1).alias("event"),
-        F.get(tok, 2).alias("ip_address"), "line", reason.alias("reason"))
+        F.get(tok, 2).alias("ip_address"), "line", reason.alias("reason"), *keep)
 
 
 USER_COLUMNS = ["line_id", "file", "line_no", "name", "age", "state", "line"]

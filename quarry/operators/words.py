@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import space_split
+from quarry.session import saved
 
 
 def explode_words(lines: DataFrame, line: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -30,6 +31,24 @@ def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def search_index(lines: DataFrame, work: str) -> DataFrame:
+    """Which files hold a word, how often, from which line, and how much it sets them apart.
+
+    Returns word, file, occurrences, first_line_no, files (that hold the word) and weight =
+    occurrences x ln(all files / files). The counts per word and file are written once to
+    the new folder ``work``; a word in very many files is joined to one row, not gathered.
+    """
+    lines = lines.where(F.col("line").isNotNull())
+    all_files = lines.select(F.count_distinct("file")).scalar()
+    counts = saved(lines.select("file", "line_no", F.explode(space_split("line")).alias("word"))
+                   .groupBy("word", "file").agg(F.count("*").alias("occurrences"),
+                                                F.min("line_no").alias("first_line_no")), work)
+    files = counts.groupBy("word").agg(F.count("*").alias("files"))
+    weight = F.col("occurrences") * F.ln(all_files / F.col("files"))
+    return counts.join(files, "word").select("word", "file", "occurrences", "first_line_no",
+                                             "files", weight.alias("weight"))
+
+
 # DuckDB SQL stating the expected rows over the view text_lines.
 TOKENS_OF_TEXT_LINES_SQL = """
 SELECT line_id, CAST(u.pos - 1 AS INTEGER) AS pos, u.word
@@ -42,3 +61,13 @@ WORD_COUNTS_OF_TEXT_LINES_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines WHERE line IS NOT NULL)
 GROUP BY word"""
+
+SEARCH_INDEX_SQL = """
+WITH tokens AS (SELECT file, line_no, unnest(string_split(line, ' ')) AS word
+                FROM text_lines WHERE line IS NOT NULL),
+counts AS (SELECT word, file, count(*) AS occurrences, min(line_no) AS first_line_no
+           FROM tokens GROUP BY word, file)
+SELECT *, count(*) OVER (PARTITION BY word) AS files,
+       occurrences * ln((SELECT count(DISTINCT file) FROM tokens) / count(*) OVER (PARTITION BY word))
+         AS weight
+FROM counts"""

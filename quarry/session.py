@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and splits
 # skewed shuffle partitions at run time, and shuffle files are compressed.
@@ -50,3 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/quarry/{purpose}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` as Parquet and read back, so that later
+    steps and retries start from the files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -131,6 +131,50 @@ def activity_join_stream(spark: SparkSession, users: DataFrame, folder: str, out
     return _trigger(writer, available_now).start()
 
 
+DAILY_NAMES = "day DATE, event STRING, name STRING, events BIGINT"
+
+
+def daily_activity_stream(spark: SparkSession, folder: str, output: str, quarantine: str,
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Events and active users per day of landing activity files; a line counts only once.
+
+    The stream remembers the id of every line, however long ago it was read, so a repeated
+    delivery adds nothing (with very many lines, set the session's state store provider to
+    RocksDB, which keeps them on disk). Each micro-batch writes the events per day, event and
+    name that it adds, and the new figures of the days that it changes;
+    ``latest_daily_activity`` reads the current ones.
+    """
+    landed = landed_table(spark, folder, ACTIVITY_SCHEMA).dropDuplicates(["line_id"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        parsed = R.parse_activity_lines(batch, "arrived_at").persist()
+        parsed.where(F.col("reason").isNotNull()).select(*R.REJECT_COLUMNS).write.mode(
+            "overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+        parsed.where(F.col("reason").isNull()).groupBy(day.alias("day"), "event", "name").agg(
+            F.count("*").alias("events")).write.mode("overwrite").parquet(
+            f"{output}/names/batch_id={batch_id}")
+        parsed.unpersist()
+        names = spark.read.schema(f"{DAILY_NAMES}, batch_id BIGINT").parquet(f"{output}/names")
+        changed = names.where(F.col("batch_id") == batch_id).select("day", "event").distinct()
+        figures = (names.where(F.col("batch_id") <= batch_id)
+                   .join(changed, ["day", "event"], "left_semi")
+                   .groupBy("day", "event", "name").agg(F.sum("events").alias("events"))
+                   .groupBy("day", "event").agg(F.sum("events").alias("events"),
+                                                F.count("*").alias("users")))
+        figures.write.mode("overwrite").parquet(f"{output}/days/batch_id={batch_id}")
+
+    writer = landed.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def latest_daily_activity(spark: SparkSession, output: str) -> DataFrame:
+    """(day, event, events, users): the figures of the latest batch that changed them."""
+    figures = spark.read.parquet(f"{output}/days").groupBy("day", "event").agg(
+        F.max_by(F.struct("events", "users"), "batch_id").alias("latest"))
+    return figures.select("day", "event", "latest.events", "latest.users")
+
+
 def bloom_probe_stream(spark: SparkSession, bloom: DataFrame, folder: str, output: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep landing activity rows whose name passes ``bloom``, read once at start.
