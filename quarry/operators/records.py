@@ -23,10 +23,6 @@ REASON_TOO_FEW_FIELDS = "too_few_fields"
 REASON_BAD_AGE = "bad_age"
 
 
-class MalformedInputError(RuntimeError):
-    """Raised by strict loads when any input line is malformed."""
-
-
 def _age_checks(token: Column) -> tuple[Column, Column]:
     """(is a 32-bit integer written as optional sign and ASCII digits, its value)."""
     shaped = token.rlike(r"\A[+-]?[0-9]+\z")

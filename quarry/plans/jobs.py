@@ -19,7 +19,7 @@ from quarry.operators import joins as J
 from quarry.operators import records as R
 from quarry.operators import sorting as S
 from quarry.operators import words as W
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, saved
 from quarry.sources import avro
 from quarry.sources.compression import READ_OPTIONS, write_options
 from quarry.sources.sinks import require_absent, tab_join, write_lines
@@ -109,6 +109,8 @@ def read_bloom_file(spark: SparkSession, path: str, num_bits: int = B.DEFAULT_BI
 # --- joins -------------------------------------------------------------------------
 
 def _write_pairs(pairs: DataFrame, output: str, mode: str) -> DataFrame:
+    """Write the joined lines; the join runs once, as its rows are saved and returned."""
+    pairs = saved(pairs, fresh_dir(pairs.sparkSession, "joined-rows"))
     write_lines(pairs.select(F.concat_ws("\t", "user_line", "log_line").alias("value")),
                 output, mode)
     return pairs
@@ -146,8 +148,8 @@ def replicated_join_job(user_lines: DataFrame, activity_lines: DataFrame, output
     """
     users = load_users_checked(user_lines, strict, quarantine and quarantine + "/users")
     logs = load_logs_checked(activity_lines, strict, quarantine and quarantine + "/logs")
-    joined = J.replicated_join(users, logs, hot_lines=activity_lines).select(
-        *J.TYPED_PAIR_COLUMNS, "line")
+    joined = saved(J.replicated_join(users, logs, hot_lines=activity_lines).select(
+        *J.TYPED_PAIR_COLUMNS, "line"), fresh_dir(users.sparkSession, "joined-rows"))
     write_lines(joined, output, "overwrite", column="line")
     return joined
 
@@ -179,14 +181,12 @@ def _write_parts(rows: DataFrame, partitions: int, output: str) -> DataFrame:
     The sort runs once: its rows are saved, and both the files and the returned rows come
     from there (sampled ranges may differ from run to run).
     """
-    spark = rows.sparkSession
-    path = fresh_dir(spark, "sorted-rows")
-    rows.write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = saved(rows, fresh_dir(rows.sparkSession, "sorted-rows"))
     ordered = rows.repartitionById(partitions, F.col("part")).sortWithinPartitions("pos")
     write_lines(ordered.select(tab_join(*rows.columns[2:]).alias("value")), output, "overwrite")
     return rows
 
+
 def secondary_sort_job(person_lines: DataFrame, output: str, partitions: int = 1) -> DataFrame:
     """Person names sorted by (last, first) with each last name in one part.
 
@@ -230,6 +230,7 @@ def sampler_job(spark: SparkSession, folder: str, output: str, k: int = 10,
               .withColumn("_priority", seeded_hash(seed, F.concat_ws(":", "file", "offset")))
               .withColumn("_r", F.row_number().over(pick)).where(F.col("_r") <= k)
               .select("file", "offset", "line"))
+    sample = saved(sample, fresh_dir(spark, "sampled-lines"))
     ordered = sample.repartition("file").sortWithinPartitions("file", "offset")
     write_lines(ordered.select(tab_join("offset", "line").alias("value")), output, "overwrite")
     return sample
@@ -244,7 +245,7 @@ def compressed_copy_job(spark: SparkSession, folder: str, output: str, codec: st
     Offsets are uncompressed byte positions.  The output is range-partitioned on the
     offset, so the parts concatenated are in offset order, and written in ``codec``.
     """
-    rows = text_scan_offsets(spark, folder)
+    rows = saved(text_scan_offsets(spark, folder), fresh_dir(spark, "lines-with-offsets"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(n, "offset", "file").sortWithinPartitions("offset", "file")
     write_lines(ordered.select(tab_join("offset", "line").alias("value")), output, mode, codec)

@@ -1,7 +1,8 @@
 """Jobs over the landing tables in a folder, writing under the session's shared folder.
 
 ``query(spark, tables_dir) -> DataFrame``: each runs its job into a new output
-folder (``session.fresh_dir``) and returns the job's rows.
+folder (``session.fresh_dir``) and returns the job's rows. With ``strict`` a malformed line fails
+the job instead of going to its quarantine.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def bloom_filter_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bloom_filter_build_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Save the CA-user Bloom filter as one Avro record and read it back."""
     (user_lines,) = _tables(spark, tables_dir, "user_lines")
     out = fresh_dir(spark, "bloom-filter")
-    return jobs.bloom_filter_build_job(user_lines, out, quarantine=out + "-quarantine")
+    return jobs.bloom_filter_build_job(user_lines, out, strict=strict,
+                                       quarantine=out + "-quarantine")
 
 
 def saved_ca_filter(spark: SparkSession, tables_dir: str) -> str:
@@ -38,44 +40,45 @@ def saved_ca_filter(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
-def bloom_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bloom_join_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Join users and activity through the saved CA-user filter; raw lines out."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "bloom-join")
     return jobs.bloom_join_job(user_lines, activity_lines, saved_ca_filter(spark, tables_dir),
-                               out, quarantine=out + "-quarantine")
+                               out, strict=strict, quarantine=out + "-quarantine")
 
 
-def bloom_join_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bloom_join_exact_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """The saved-filter join rechecked for state CA: exactly the CA users' activity."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "bloom-join-exact")
     return jobs.bloom_join_job(user_lines, activity_lines, saved_ca_filter(spark, tables_dir),
-                               out, recheck_state="CA")
+                               out, strict=strict, recheck_state="CA")
 
 
-def repartition_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def repartition_join_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """All user-log pairs of equal names written as raw line pairs."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "repartition-join")
     return jobs.repartition_join_job(user_lines, activity_lines, out,
-                                     quarantine=out + "-quarantine")
+                                     strict=strict, quarantine=out + "-quarantine")
 
 
-def streaming_repartition_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_repartition_join_job(spark: SparkSession, tables_dir: str,
+                                   strict: bool = False) -> DataFrame:
     """The pairs of the repartition join by a sort-merge join that streams the logs."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "sort-merge-join")
     return jobs.streaming_repartition_join_job(user_lines, activity_lines, out,
-                                               quarantine=out + "-quarantine")
+                                               strict=strict, quarantine=out + "-quarantine")
 
 
-def replicated_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replicated_join_job(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Each activity line with the last user of its name, re-rendered."""
     user_lines, activity_lines = _tables(spark, tables_dir, "user_lines", "activity_lines")
     out = fresh_dir(spark, "replicated-join")
     return jobs.replicated_join_job(user_lines, activity_lines, out,
-                                    quarantine=out + "-quarantine")
+                                    strict=strict, quarantine=out + "-quarantine")
 
 
 def secondary_sort_job(spark: SparkSession, tables_dir: str, partitions: int = 1) -> DataFrame:
@@ -161,17 +164,17 @@ def range_boundaries_file(spark: SparkSession, tables_dir: str, partitions: int
     return bounds
 
 
-def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_users(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Valid user rows; malformed lines are written with their reason to a quarantine table."""
     (user_lines,) = _tables(spark, tables_dir, "user_lines")
-    return jobs.load_users_checked(user_lines, quarantine=fresh_dir(spark, "users-quarantine"))
+    return jobs.load_users_checked(user_lines, strict, fresh_dir(spark, "users-quarantine"))
 
 
-def load_user_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_user_logs(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Valid activity rows; malformed lines are written with their reason to a quarantine table."""
     (activity_lines,) = _tables(spark, tables_dir, "activity_lines")
     return jobs.load_logs_checked(activity_lines,
-                                  quarantine=fresh_dir(spark, "activity-quarantine"))
+                                  strict=strict, quarantine=fresh_dir(spark, "activity-quarantine"))
 
 
 def validate_user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

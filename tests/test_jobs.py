@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import joins as J
 from quarry.operators import records as R
-from quarry.plans import jobs
+from quarry.plans import jobs, table_jobs
 from quarry.sources import avro
+from tests.conftest import rows_of
 from tests.helpers import line_rows
 
 # Made-up user and activity lines for the tests.
@@ -84,3 +85,19 @@ def test_large_user_sides_take_the_sort_merge_join(spark):
     large = sorted(map(tuple, J.repartition_join(users, logs, sample_fraction=None,
                                                  max_build_bytes=0).collect()))
     assert small == large and len(small) == 3
+
+
+@pytest.mark.parametrize("job", [
+    table_jobs.load_users, table_jobs.bloom_filter_build_job, table_jobs.repartition_join_job,
+    table_jobs.replicated_join_job, table_jobs.bloom_join_exact_job])
+def test_strict_jobs_fail_on_malformed_lines(spark, odd_dir, job):
+    with pytest.raises(Exception, match="malformed"):
+        job(spark, odd_dir, strict=True).collect()
+
+
+def test_join_job_returns_the_lines_it_wrote(spark, odd_dir, tmp_path):
+    users, activity = (spark.read.parquet(f"{odd_dir}/{t}.parquet")
+                       for t in ("user_lines", "activity_lines"))
+    pairs = jobs.repartition_join_job(users, activity, str(tmp_path / "pairs"))
+    written = spark.read.text(str(tmp_path / "pairs"), lineSep="\n")
+    assert rows_of(written) == rows_of(pairs.selectExpr("concat(user_line, '\t', log_line)"))
