@@ -56,7 +56,8 @@ def user_history(users: DataFrame, earlier: DataFrame | None = None) -> DataFram
     function returned, ``users`` holds the rows of later files and the history is extended.
     """
     rows = users.select("name", "file", "line_no", "line_id", "age", "state",
-                        F.lit(1).cast("bigint").alias("lines"), F.lit(1).cast("bigint").alias("number"))
+                        F.lit(1).cast("bigint").alias("lines"),
+                        F.lit(1).cast("bigint").alias("number"))
     if earlier is not None:
         # The current version goes on as one row before all files.
         rows = rows.unionByName(earlier.where("to_line_id is null").select(
