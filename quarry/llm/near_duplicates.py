@@ -3,11 +3,11 @@
 Two collections of eight bands (three minima each) are computed for a set of shingles. Every
 pair of a band of the first and one of the second is a key, so 64 tables need 48 minima
 instead of 384. Documents that share a key are candidates. All pairs of a bucket are compared
-unless it is large; a large bucket holds copies of one text, and each member is compared with
-its hubs, the members that share the most keys with others. (Two members that are more like
-each other than like the hubs have minima in common that the others lack, and so meet in
-smaller buckets too.) Candidates are confirmed on their full sets and linked documents are
-joined into components. Texts with equal sets count as one until the end.
+unless it is large. Members of a large bucket are first compared with its hubs, the members that
+share the most keys with others, which joins most copies of one text. Members that are still in
+different components meet again by their rarest shingles, in a way that loses no link between
+them. Candidates are confirmed on their full sets and linked documents are joined into
+components. Texts with equal sets count as one until the end.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from quarry.llm.common import saved
 
 PAIRED_BUCKET = 24           # largest bucket in which every pair is compared
 SLOTS = 1 << 25
-HUBS = 2                     # members that all others of a larger bucket are compared with
+HUBS = 2                     # members that all others of a larger bucket are compared with first
 BAND_HASHES = 3              # minima joined into one band
 BANDS = 8                    # bands in each of the two collections; BANDS ** 2 table keys
 
@@ -81,8 +81,9 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(sign, "doc_id long, n_shingles long, set_id string, keys array<long>")
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of (id, keys) rows to compare."""
+def _candidates(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a < b) of (id, keys) rows to compare first, and the members (key, id) of
+    the buckets in which these are not all pairs."""
     keys = signed.select("id", F.explode("keys").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(keys.join(sizes, "key"), "near-buckets")
@@ -95,9 +96,9 @@ def _candidates(signed: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
     hubs = large.join(weights, "id").withColumn("rank", rank).where(
         F.col("rank") <= HUBS).select("key", F.col("id").alias("hub"))
-    large = large.join(hubs, "key").where("id != hub").select(
+    met = large.join(hubs, "key").where("id != hub").select(
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    return small.union(large).distinct()
+    return small.union(met).distinct(), large.select("key", "id")
 
 
 def _slots(ids: DataFrame) -> np.ndarray:
@@ -115,10 +116,9 @@ def _slots(ids: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose full sets share at least ``percent`` of their union."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    wanted = _slots(ids)
+def _shingle_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full set of every document in ``pairs``, as packed 32-bit hashes: id, shingles."""
+    wanted = _slots(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -128,6 +128,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 np.unique((shingle_set(t, size) >> np.uint64(16)).astype("<u4")).tobytes()
                 for t in batch["text"]]})
 
+    return saved(docs.where("doc_id is not null").mapInPandas(
+        collect, "id long, shingles binary").dropDuplicates(["id"]), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose full sets share at least ``percent`` of their union."""
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
@@ -138,11 +144,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
             found.append(100 * shared >= percent * (len(both) - shared))
         return pd.Series(found, dtype=bool)
 
-    sets = saved(docs.where("doc_id is not null").mapInPandas(
-        collect, "id long, shingles binary").dropDuplicates(["id"]), "near-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("a_set", "b_set")).select(
-        "a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("a_set", "b_set")).drop(
+        "a_set", "b_set")
+
+
+def _open_pairs(large: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, a_component, b_component) that can still link members of large buckets.
+
+    Sets that share ``percent`` of their union have a shingle in common among the first of
+    each, rarest first, that are more than the set can lack. Where that shingle is rare, all
+    pairs that have it are returned. Two sets with only common shingles in common are at least
+    as much like the smallest set with the same common shingles as the other, so a comparison
+    with these smallest sets joins them. Pairs within a component are left out, and so are
+    those whose sizes rule a link out.
+    """
+    members = large.join(labels, "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"))
+    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
+        "high")).where("low < high").select("key")
+    members = members.join(split, "key", "left_semi").select("id", "component").distinct()
+
+    @F.pandas_udf("array<int>")
+    def unpacked(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda x: np.frombuffer(x, "<i4"))
+
+    rows = saved(members.join(sets, "id").select(
+        "id", "component", F.explode(unpacked("shingles")).alias("shingle")), "near-open")
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = rows.join(spread, "shingle").groupBy("id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    common = F.filter("ranked", lambda x: x["n"] > PAIRED_BUCKET)
+    size = F.size("ranked")
+    ranked = saved(ranked.select(
+        "id", "component", size.alias("size"), F.size(common).alias("n_common"),
+        F.xxhash64(common["shingle"]).alias("common"),
+        F.slice("ranked", 1, F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("first")),
+        "near-ranked")
+    keys = ranked.select("*", F.inline("first")).drop("first").where("n > 1")
+    smallest = ranked.groupBy("common").agg(F.min(F.struct("size", "id"))["id"].alias("id"))
+    other = lambda rows: rows.select("shingle", *(
+        F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "n_common")))
+    apart = F.col("component") != F.col("other_component")
+    rare = keys.where(F.col("n") <= PAIRED_BUCKET)
+    near_sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    rare = rare.join(other(rare), "shingle").where(
+        apart & near_sizes & (F.col("id") < F.col("other_id")))
+    often = keys.where(F.col("n") > PAIRED_BUCKET)
+    enough = (100 + percent) * F.least("n_common", "other_n_common") >= percent * (
+        F.col("size") + F.col("other_size"))
+    smallest = often.join(smallest, "id", "left_semi")
+    often = often.join(other(smallest), "shingle").where(apart & enough)
+    return rare.unionByName(often).select(
+        F.col("id").alias("a"), F.col("other_id").alias("b"),
+        F.col("component").alias("a_component"),
+        F.col("other_component").alias("b_component")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -182,10 +238,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     first = saved(linkable.groupBy("set_id").agg(F.min("doc_id").alias("id")), "near-sets-first")
     unique = linkable.join(first, "set_id").where("doc_id = id").dropDuplicates(["id"]).select(
         "id", "keys")
-    pairs = saved(_candidates(unique), "near-pairs")
-    found = components(_confirmed(pairs, docs, shingle_words, percent))
-    classes = first.join(found, "id", "left").select(
-        F.col("set_id").alias("of_set"), F.coalesce("component", "id").alias("component"))
+    pairs, large = _candidates(unique)
+    pairs = saved(pairs, "near-pairs")
+    sets = _shingle_sets(pairs, docs, shingle_words)
+    found = components(_confirmed(pairs, sets, percent))
+    links = _confirmed(_open_pairs(large, found, sets, percent), sets, percent)
+    merged = components(links.select(F.col("a_component").alias("a"), F.col("b_component").alias(
+        "b"))).select(F.col("id").alias("part"), F.col("component").alias("whole"))
+    part = F.coalesce("component", "id")
+    classes = first.join(found, "id", "left").withColumn("part", part).join(
+        merged, "part", "left").select(
+        F.col("set_id").alias("of_set"), F.coalesce("whole", "part").alias("component"))
     known = (F.col("set_id") == F.col("of_set")) & F.col("doc_id").isNotNull()
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_id").join(classes, known, "left").select(
