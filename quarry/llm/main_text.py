@@ -58,22 +58,58 @@ def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str, by_name: bool = True) -> list[tuple[str, bool]]:
+def _may_hold_article(tag: str, attributes: str) -> bool:
+    """Whether an element that seems to stand around the article can also be wrapped around it:
+    a form, or one that only its class, id or role names so."""
+    return tag not in TEXT_BLOCKS and (tag == "form" or tag not in LEFT_OUT) and not any(
+        hidden or name.lower() == "style" and re.search(r"display\s*:\s*none", "".join(values), re.I)
+        for name, *values, hidden in ATTRIBUTE.findall(attributes))
+
+
+def article_holders(page: str) -> frozenset[int]:
+    """Where the elements start that hold most of the page's article, whatever their names say.
+
+    The article is the text that the page marks as such or, without marks, its running text.
+    """
+    blocks: list[tuple[int, bool, tuple[int, ...]]] = []
+    page_lines(page, blocks=blocks)
+    if any(marked for _, marked, _ in blocks):
+        blocks = [b for b in blocks if b[1]]
+    else:
+        blocks = [b for b in blocks if b[0] * WINDOW_LINES >= SURGE_CHARS]
+    held: dict[int, int] = {}
+    for size, _, holders in blocks:
+        for start in holders:
+            held[start] = held.get(start, 0) + size
+    total = sum(size for size, *_ in blocks)
+    return frozenset(start for start, size in held.items() if 2 * size > total)
+
+
+def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozenset(),
+               blocks: list[tuple[int, bool, tuple[int, ...]]] | None = None
+               ) -> list[tuple[str, bool]]:
     """The blocks of a page as (text, inside a marked article), left-out elements as blanks.
 
     ``by_name`` also leaves out elements whose class, id or role says that they stand around
-    the article. Character references are decoded and white space becomes one space.
+    the article. Elements that start at one of ``holders`` are not left out. If ``blocks`` is
+    given, neither is any that may hold the article, and each block's length, mark and such
+    elements around it are added. Character references are decoded and white space becomes one
+    space.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []     # tag, left out, in a marked article
     own_chars: dict[int, int] = {}                   # text that the element at a depth holds
+    around: dict[int, int] = {}                      # start of such an element by its depth
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
             lines.append((text, bool(open_tags) and open_tags[-1][2]))
+            if blocks is not None:
+                blocks.append((len(text), lines[-1][1], tuple(
+                    start for depth, start in around.items() if depth <= len(open_tags))))
             depth = next((d for d in range(len(open_tags), 0, -1)
                           if open_tags[d - 1][0] not in TEXT_BLOCKS), 0)
             own_chars[depth] = own_chars.get(depth, 0) + len(text)
@@ -122,10 +158,16 @@ def page_lines(page: str, by_name: bool = True) -> list[tuple[str, bool]]:
             tag, attributes if by_name else "", marked)
         if tag in INLINE and not leaves:
             continue
+        holds = leaves and (blocks is not None or found.start() in holders) and (
+            _may_hold_article(tag, attributes))
+        leaves = leaves and not holds
         if leaves or (starts and not marked):
             gap(marked)
         open_tags.append((tag, out or leaves, (marked or starts) and not leaves))
         own_chars[len(open_tags)] = 0
+        around = {depth: start for depth, start in around.items() if depth < len(open_tags)}
+        if holds:
+            around[len(open_tags)] = found.start()
     end_block()
     return lines
 
@@ -155,7 +197,8 @@ def between_surge_and_dive(lines: list[tuple[str, bool]]) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by an empty line (empty if there is none)."""
-    return "\n\n".join(between_surge_and_dive(page_lines(page or ""))
+    holders = article_holders(page or "")
+    return "\n\n".join(between_surge_and_dive(page_lines(page or "", holders=holders))
                        or between_surge_and_dive(page_lines(page or "", by_name=False)))
 
 
