@@ -66,40 +66,47 @@ def _may_hold_article(tag: str, attributes: str) -> bool:
         for name, *values, hidden in ATTRIBUTE.findall(attributes))
 
 
-def article_holders(page: str) -> frozenset[int]:
-    """Where the elements start that hold most of the page's article, whatever their names say.
+def article_holders(page: str) -> tuple[frozenset[int], frozenset[int]]:
+    """Where the elements start that hold most of the page's article, whatever their names say,
+    and where those start that themselves hold running text.
 
     The article is the text that the page marks as such or, without marks, its running text.
     """
-    blocks: list[tuple[int, bool, tuple[int, ...]]] = []
+    blocks: list[tuple[int, bool, tuple[int, ...], int]] = []
     page_lines(page, blocks=blocks)
-    if any(marked for _, marked, _ in blocks):
+    own: dict[int, int] = {}
+    for size, *_, parent in blocks:
+        own[parent] = own.get(parent, 0) + size
+    if any(marked for _, marked, *_ in blocks):
         blocks = [b for b in blocks if b[1]]
     else:
         blocks = [b for b in blocks if b[0] * WINDOW_LINES >= SURGE_CHARS]
     held: dict[int, int] = {}
-    for size, _, holders in blocks:
+    for size, _, holders, _ in blocks:
         for start in holders:
             held[start] = held.get(start, 0) + size
     total = sum(size for size, *_ in blocks)
-    return frozenset(start for start, size in held.items() if 2 * size > total)
+    return (frozenset(start for start, size in held.items() if 2 * size > total),
+            frozenset(start for start, size in own.items() if size >= SURGE_CHARS))
 
 
 def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozenset(),
-               blocks: list[tuple[int, bool, tuple[int, ...]]] | None = None
+               running: frozenset[int] = frozenset(),
+               blocks: list[tuple[int, bool, tuple[int, ...], int]] | None = None
                ) -> list[tuple[str, bool]]:
     """The blocks of a page as (text, inside a marked article), left-out elements as blanks.
 
     ``by_name`` also leaves out elements whose class, id or role says that they stand around
-    the article. Elements that start at one of ``holders`` are not left out. If ``blocks`` is
-    given, neither is any that may hold the article, and each block's length, mark and such
-    elements around it are added. Character references are decoded and white space becomes one
-    space.
+    the article. Elements that start at one of ``holders`` are not left out, and those that start
+    at one of ``running`` get no blanks. If ``blocks`` is given, no element that may hold the
+    article is left out, and each block's length, mark, such elements around it and parent are
+    added. Character references are decoded and white space becomes one space.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []     # tag, left out, in a marked article
     own_chars: dict[int, int] = {}                   # text that the element at a depth holds
+    starts_at = {0: -1}                              # start of the element at a depth
     around: dict[int, int] = {}                      # start of such an element by its depth
 
     def end_block() -> None:
@@ -107,17 +114,21 @@ def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozen
         parts.clear()
         if text:
             lines.append((text, bool(open_tags) and open_tags[-1][2]))
-            if blocks is not None:
-                blocks.append((len(text), lines[-1][1], tuple(
-                    start for depth, start in around.items() if depth <= len(open_tags))))
             depth = next((d for d in range(len(open_tags), 0, -1)
                           if open_tags[d - 1][0] not in TEXT_BLOCKS), 0)
             own_chars[depth] = own_chars.get(depth, 0) + len(text)
+            if blocks is not None:
+                blocks.append((len(text), lines[-1][1], tuple(
+                    start for d, start in around.items() if d <= len(open_tags)),
+                    starts_at[depth]))
 
-    def gap(marked: bool) -> None:
+    def gap(marked: bool, left_out: bool) -> None:
         """Blank lines end a stretch of text, but not inside an article, nor inside an
-        element that itself holds running text: the text may go on after an advert."""
-        if not marked and own_chars.get(len(open_tags), 0) < SURGE_CHARS:
+        element that itself holds running text: the text may go on after an advert.
+        Only text before an article counts at its borders."""
+        depth = len(open_tags)
+        if not marked and own_chars.get(depth, 0) < SURGE_CHARS and not (
+                left_out and starts_at[depth] in running):
             lines.extend([("", False)] * WINDOW_LINES)
 
     for found in TOKEN.finditer(page):
@@ -146,7 +157,7 @@ def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozen
                 while open_tags.pop()[0] != tag:
                     pass
                 if tag in MARKED and not (open_tags and open_tags[-1][2]):
-                    gap(False)
+                    gap(False, False)
             continue
         if tag in VOID:
             continue
@@ -162,9 +173,10 @@ def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozen
             _may_hold_article(tag, attributes))
         leaves = leaves and not holds
         if leaves or (starts and not marked):
-            gap(marked)
+            gap(marked, leaves)
         open_tags.append((tag, out or leaves, (marked or starts) and not leaves))
         own_chars[len(open_tags)] = 0
+        starts_at[len(open_tags)] = found.start()
         around = {depth: start for depth, start in around.items() if depth < len(open_tags)}
         if holds:
             around[len(open_tags)] = found.start()
@@ -197,9 +209,11 @@ def between_surge_and_dive(lines: list[tuple[str, bool]]) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by an empty line (empty if there is none)."""
-    holders = article_holders(page or "")
-    return "\n\n".join(between_surge_and_dive(page_lines(page or "", holders=holders))
-                       or between_surge_and_dive(page_lines(page or "", by_name=False)))
+    page = page or ""
+    holders, running = article_holders(page)
+    return "\n\n".join(
+        between_surge_and_dive(page_lines(page, holders=holders, running=running))
+        or between_surge_and_dive(page_lines(page, by_name=False, running=running)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
