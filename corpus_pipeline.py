@@ -13,21 +13,21 @@ from quarry.llm import language, mixing, near_duplicates, pieces, secret_scan
 from quarry.llm.common import saved
 from quarry.sources.tables import read_table
 
-LEAST_LANGUAGE_SCORE = 0.2   # running text of a known language scores over 0.4
+USUAL_LANGUAGE_SCORE = 0.2   # long texts in alphabetic scripts score over 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that ``docs`` names; a missing lang is filled in.
 
-    Texts without a letter, and those unlike every language profile, are rejected. If no
-    document has a lang, there is nothing to learn from and all stay.
+    Texts without a letter, and those less like every language profile than labelled texts of
+    their length, are rejected. If no document has a lang, there is nothing to learn from and
+    all stay.
     """
     profiles = language.learn_profiles(docs.select("doc_id", "text", "lang"))
     if not profiles:
         return docs
-    found = language.identify_languages(docs, profiles)
-    found = found.where((F.col("lang_pred") != language.UNKNOWN)
-                        & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
+    found = saved(language.identify_languages(docs, profiles), "corpus-languages")
+    found = language.in_known_languages(found, USUAL_LANGUAGE_SCORE)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(
         *(f"`{c}`" for c in docs.columns))
 
