@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (language, main_text, mixing, near_duplicates, pieces,
-                        quality, secret_scan, toxicity)
+from quarry.llm import (contamination, language, main_text, mixing, near_duplicates,
+                        pieces, quality, secret_scan, toxicity)
 from quarry.sources.tables import read_table
 
 
@@ -78,3 +78,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles share 85 % of their union."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicates.near_duplicates(docs, shingle_words=3, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of benchmark items."""
+    return contamination.contaminated_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
