@@ -22,22 +22,24 @@ BROADCAST_ROWS = 2_000_000         # most fingerprints or windows that are sent
 
 # Everything in ASCII that is neither a digit nor a letter separates words.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _word_hashes(text: Column) -> Column:
+def _words(text: Column) -> Column:
     spaced = F.translate(text, SEPARATORS + ascii_uppercase,
                          " " * len(SEPARATORS) + ascii_lowercase)
-    words = F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _runs(values: Column, length: int, combine) -> Column:
-    """``combine`` of every run of ``length`` neighbours in the array ``values``."""
-    last = F.size(values) - (length - 1)
-    starts = F.when(last > 0, F.sequence(F.lit(1), F.greatest(last, F.lit(1))))
-    return F.coalesce(F.transform(starts, lambda i: combine(F.slice(values, i, length))),
-                      F.array().cast("array<bigint>"))
+    """``combine`` of every run of ``length`` neighbours in the array ``values``.
+
+    Reads single elements, as ``slice`` within the loop would copy the whole array each time.
+    """
+    if length == 1:
+        return values
+    starts = F.slice(values, 1, F.greatest(F.size(values) - (length - 1), F.lit(0)))
+    return F.transform(starts, lambda x, i: combine(
+        x, *(F.get(values, i + k) for k in range(1, length))))
 
 
 def fingerprints(texts: DataFrame, span: int) -> DataFrame:
@@ -48,19 +50,21 @@ def fingerprints(texts: DataFrame, span: int) -> DataFrame:
     windows (a hash of each of these windows).
     """
     run = (span + 1) // 2
-    rows = pin_columns(texts, _words=_word_hashes(F.col("text"))).drop("text")
-    rows = pin_columns(rows, _runs=_runs(F.col("_words"), run, F.xxhash64),
-                       _windows=_runs(F.col("_words"), span, F.xxhash64)).drop("_words")
-    rows = pin_columns(rows, _least=_runs(F.col("_runs"), span - run + 1, F.array_min)).drop("_runs")
-    changes = F.filter(F.transform("_least", lambda x, i: F.when(
+    rest = span - run
+    hashes = F.transform(_words(F.col("text")), lambda word: F.xxhash64(word))
+    rows = pin_columns(texts, _words=hashes).drop("text")
+    rows = pin_columns(rows, _runs=_runs(F.col("_words"), run, F.xxhash64)).drop("_words")
+    rows = pin_columns(rows, _least=_runs(F.col("_runs"), rest + 1, F.least))
+    starts = F.filter(F.transform("_least", lambda x, i: F.when(
         (i == 0) | (x != F.get("_least", i - 1)), i)), lambda i: i.isNotNull())
-    rows = pin_columns(rows, _starts=changes)
+    rows = pin_columns(rows, _starts=starts)
+    end = lambda i: F.coalesce(F.get("_starts", i + 1), F.size("_least"))
+    # Two runs hold all words of a window: its first and its last ones.
+    window = lambda k: F.xxhash64(F.get("_runs", k), F.get("_runs", k + rest))
     found = F.transform("_starts", lambda start, i: F.struct(
         F.lit(span).alias("span"), F.get("_least", start).alias("fingerprint"), start.alias("start"),
-        F.slice("_windows", start + 1, F.coalesce(F.get("_starts", i + 1), F.size("_least")) - start)
-        .alias("windows")))
-    others = [c for c in texts.columns if c != "text"]
-    return rows.select(*others, F.inline(found))
+        F.transform(F.sequence(start, end(i) - 1), window).alias("windows")))
+    return rows.select(*(c for c in texts.columns if c != "text"), F.inline(found))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -90,13 +94,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, span: int = SP
     words but are not listed. Documents that repeat a doc_id each get their row. An empty
     benchmark leaves every document clean. Other columns are ignored.
     """
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    words = F.size(_words(F.col("text"))).cast("long")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text",
                              F.least(words, F.lit(span)).cast("int").alias("length")).where("length > 0")
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
     # Equal texts have the same windows, so results are found per text.
     docs = docs.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("text_id"))
-    texts = docs.where(words > 0).select("text_id", "text")
+    texts = docs.select("text_id", "text")
     empty = F.sha2(F.lit("").cast("binary"), 256)
     listed = docs.select("doc_id", "text_id", words.alias("n_words"))
     if not lengths:
