@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (contamination, language, main_text, mixing, near_duplicates,
-                        pieces, quality, secret_scan, toxicity)
+                        pieces, quality, ranked_search, secret_scan, toxicity)
 from quarry.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word passages of benchmark items."""
     return contamination.contaminated_documents(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
