@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 MARKER = "▁"            # stands for a space in the vocabulary file
-SLICE_BYTES = 1_000_000      # text encoded at once
-REMEMBERED = 250_000         # chunks whose pieces an encoder keeps
+SLICE_BYTES = 100_000        # text encoded at once
+REMEMBERED = 60_000          # chunks whose pieces an encoder keeps
 UNKNOWN_PENALTY = 10.0       # below the lowest score, for a character without a piece
 
 
@@ -244,6 +244,8 @@ def _with_column(docs: DataFrame, name: str, kind: T.DataType,
         for part in _slices(batches):
             yield pa.RecordBatch.from_arrays([*part.columns, make(part)],
                                              [*part.schema.names, name])
+        # The next task in this process starts with what is left in use.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(add, T.StructType(
         [*docs.schema.fields, T.StructField(name, kind)]))
