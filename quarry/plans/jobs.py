@@ -81,9 +81,8 @@ def sorted_word_count_job(spark: SparkSession, lines: DataFrame, output: str,
     Writes one key-ordered ``word TAB count`` file per part (replacing ``output``)
     and returns (part, pos, word, count).
     """
-    counts = W.word_count(lines)
-    ordered = counts.repartitionByRange(partitions, "word").sortWithinPartitions("word")
-    return _write_parts(S.with_part_and_pos(ordered, "word", "count"), partitions, output)
+    ordered = S.global_sort(W.word_count(lines), partitions, [F.col("word")], "word", "count")
+    return _write_parts(ordered, partitions, output)
 
 
 # --- Bloom filter files ------------------------------------------------------------
@@ -178,10 +177,8 @@ def bloom_join_job(user_lines: DataFrame, activity_lines: DataFrame, filter_path
 def _write_parts(rows: DataFrame, partitions: int, output: str) -> DataFrame:
     """Write sorted rows (part, pos, key, value) as ``key TAB value``, one file per part.
 
-    The sort runs once: its rows are saved, and both the files and the returned rows come
-    from there (sampled ranges may differ from run to run).
+    The sort has saved its rows, so both the files and the returned rows come from there.
     """
-    rows = saved(rows, fresh_dir(rows.sparkSession, "sorted-rows"))
     ordered = rows.repartitionById(partitions, F.col("part")).sortWithinPartitions("pos")
     write_lines(ordered.select(tab_join(*rows.columns[2:]).alias("value")), output, "overwrite")
     return rows

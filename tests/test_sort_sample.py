@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quarry.operators import sampling as M
 from quarry.operators import sorting as S
 from tests.helpers import files_rows
@@ -12,8 +14,8 @@ def people(spark, pairs):
 
 
 def test_secondary_sort_single_part(spark):
-    rows = S.secondary_sort(people(spark, [("Ng", "Zoe"), ("Ito", "Bo"), ("Ng", "Al"),
-                                           ("Ng", "Al")])).collect()
+    rows = sorted(S.secondary_sort(people(spark, [("Ng", "Zoe"), ("Ito", "Bo"), ("Ng", "Al"),
+                                                  ("Ng", "Al")])).collect())
     assert [(r.part, r.pos, r.last_name, r.first_name) for r in rows] == [
         (0, 0, "Ito", "Bo"), (0, 1, "Ng", "Al"), (0, 2, "Ng", "Al"), (0, 3, "Ng", "Zoe")]
 
@@ -78,7 +80,6 @@ def test_bounded_key_sample_limits(spark):
 
 
 def test_seeded_priorities_pick_lines_uniformly(spark):
-    from pyspark.sql import functions as F
     from pyspark.sql.window import Window
 
     from quarry.functions.hashing import seeded_hash
@@ -93,3 +94,41 @@ def test_seeded_priorities_pick_lines_uniformly(spark):
     expected = seeds * k / lines
     assert len(counts) == lines
     assert all(0.5 * expected < c < 1.5 * expected for c in counts.values())
+
+
+def test_one_part_is_sorted_by_many_tasks(spark):
+    # Made-up names, a third of them the same one.
+    names = [("Ng", "Al") if i % 3 == 0 else (f"n{i * 7919 % 1000}", f"f{i % 7}") for i in range(3000)]
+    rows = spark.createDataFrame([(i, *name) for i, name in enumerate(names)],
+                                 "line_id int, last_name string, first_name string")
+    sizes = [r["count"] for r in S.ranked(rows, [F.col("last_name")]).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3000 / 4
+    for n in (1, 3):
+        found = S.secondary_sort(rows, n).collect()
+        parts = {}
+        for r in sorted(found, key=lambda r: (r.part, r.pos)):
+            parts.setdefault(r.part, []).append(r)
+        assert set(parts) <= set(range(n)) and sorted((r.last_name, r.first_name) for r in found) == sorted(names)
+        for part in parts.values():
+            assert [r.pos for r in part] == list(range(len(part)))
+            assert [(r.last_name, r.first_name) for r in part] == sorted((r.last_name, r.first_name) for r in part)
+        assert len({(r.part, r.last_name) for r in found}) == len({last for last, _ in names})
+
+
+def test_global_sort_cuts_even_parts_between_keys(spark):
+    rows = spark.createDataFrame([(f"k{i % 40:02d}", str(i)) for i in range(2000)], "key string, value string")
+    found = sorted(S.total_order_sort(rows, 4).collect(), key=lambda r: (r.part, r.pos))
+    assert [r.key for r in found] == sorted(r.key for r in found)
+    assert Counter(r.part for r in found) == {0: 500, 1: 500, 2: 500, 3: 500}
+    assert S.total_order_sort(rows.limit(0), 4).count() == 0
+    same = S.total_order_sort(rows.select(F.lit("k").alias("key"), "value"), 4).collect()
+    assert {r.part for r in same} == {0} and sorted(r.pos for r in same) == list(range(2000))
+
+
+def test_ten_thousand_boundaries(spark):
+    bounds = [f"{i:05d}" for i in range(0, 30000, 3)]
+    keys = spark.range(30000).select(F.format_string("%05d", "id").alias("key"), F.lit("").alias("value"))
+    wrong = keys.where(S.range_index(F.col("key"), bounds) != F.floor(F.col("key").cast("int") / 3) + 1)
+    assert wrong.count() == 0
+    counts = S.range_counts(keys, bounds)
+    assert counts.count() == 10001 and counts.where("range_id > 0 and rows != 3").count() == 0
