@@ -10,6 +10,7 @@ the shuffle; probing is a plain filter expression evaluated before any shuffle.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,23 @@ def bloom_build(keys: DataFrame, key: str = "name", num_bits: int = DEFAULT_BITS
     return _assemble(_word_values(bits, []), num_bits, num_hashes)
 
 
+def bits_for(keys: int, num_hashes: int = DEFAULT_HASHES, target_fp: float = 0.01) -> int:
+    """The fewest bits that keep the expected false-positive rate of ``keys`` distinct keys at
+    or below ``target_fp``."""
+    return max(1, math.ceil(-num_hashes * keys / math.log(1 - target_fp ** (1 / num_hashes))))
+
+
+def bloom_build_sized(keys: DataFrame, key: str = "name", target_fp: float = 0.01,
+                      num_hashes: int = DEFAULT_HASHES) -> DataFrame:
+    """One filter row over ``keys``, sized by a distinct-count sketch of them.
+
+    The sketch is off by 2 % at a time, so room for 6 % more keys is left.
+    """
+    distinct = keys.agg(F.approx_count_distinct(key, 0.02)).first()[0]
+    return bloom_build(keys, key, bits_for(math.ceil(1.06 * distinct), num_hashes, target_fp),
+                       num_hashes)
+
+
 def bloom_build_per_group(rows: DataFrame, group: str, is_key: Column, key: str = "name",
                           num_bits: int = DEFAULT_BITS,
                           num_hashes: int = DEFAULT_HASHES) -> DataFrame:
@@ -104,9 +122,17 @@ def might_contain(words: Column, key: Column, num_bits: int, num_hashes: int) ->
     return F.coalesce(key.isNotNull() & reduce(lambda a, b: a & b, tests), F.lit(False))
 
 
-def _probe(rows: DataFrame, words: Column, key: str, num_bits: int,
+def _probe(rows: DataFrame, bloom: DataFrame, key: str, num_bits: int,
            num_hashes: int) -> tuple[DataFrame, Column, list[str]]:
-    """Rows with pinned bit positions and the filter words, and the pass condition."""
+    """Rows with pinned bit positions and the filter words, and the pass condition.
+
+    A filter whose bits are all set lets every key pass, so nothing is hashed.
+    """
+    words = list(bloom.first()["words"]) if num_bits <= LITERAL_MAX_BITS else None
+    if words and sum(map(int.bit_count, words)) == num_bits:
+        return rows, F.col(key).isNotNull(), []
+    # A literal keeps the probe free of per-reference subqueries.
+    words = bloom.select("words").scalar() if words is None else F.lit(words).cast("array<bigint>")
     positions = bloom_positions(F.col(key), num_bits, num_hashes)
     names = [f"_bloom_bit{i}" for i in range(num_hashes)]
     pinned = pin_columns(rows, **dict(zip(names, positions))).withColumn("_bloom_words", words)
@@ -144,17 +170,6 @@ def fetched(bloom: DataFrame) -> DataFrame:
         "num_bits int, num_hashes int, words array<bigint>")
 
 
-def _words_of(bloom: DataFrame, num_bits: int) -> Column:
-    """The filter words: a literal up to ``LITERAL_MAX_BITS`` bits, else a scalar subquery.
-
-    A literal is read on the driver (cheap for a ``fetched`` filter) and keeps the
-    probe free of per-reference subqueries.
-    """
-    if num_bits <= LITERAL_MAX_BITS:
-        return F.lit(list(bloom.first()["words"])).cast("array<bigint>")
-    return bloom.select("words").scalar()
-
-
 def bloom_probe(rows: DataFrame, bloom: DataFrame, key: str = "name",
                 shape: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose ``key`` may be in ``bloom``: no false negatives, some false positives.
@@ -164,8 +179,7 @@ def bloom_probe(rows: DataFrame, bloom: DataFrame, key: str = "name",
     any later exchange.
     """
     num_bits, num_hashes = shape or filter_shape(bloom)
-    pinned, passes, helpers = _probe(rows, _words_of(bloom, num_bits), key,
-                                     num_bits, num_hashes)
+    pinned, passes, helpers = _probe(rows, bloom, key, num_bits, num_hashes)
     return pinned.where(passes).drop(*helpers)
 
 
@@ -185,8 +199,7 @@ def false_positive_rate(candidates: DataFrame, bloom: DataFrame, key: str = "nam
                         shape: tuple[int, int] | None = None) -> DataFrame:
     """(tested, passed, rate) of distinct candidate keys, none of them in the filter."""
     num_bits, num_hashes = shape or filter_shape(bloom)
-    pinned, passed, _ = _probe(candidates, _words_of(bloom, num_bits), key,
-                               num_bits, num_hashes)
+    pinned, passed, _ = _probe(candidates, bloom, key, num_bits, num_hashes)
     return pinned.agg(F.count(F.lit(1)).alias("tested"),
                           F.count_if(passed).alias("passed")).select(
         "tested", "passed",

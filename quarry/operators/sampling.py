@@ -17,13 +17,37 @@ from quarry.functions.hashing import seeded_hash
 SAMPLE_COLUMNS = ["line_id", "file", "line_no", "line"]
 
 
+# Spark cuts a ranked window before its shuffle up to this rank.
+GROUP_LIMIT = 1000
+BLOCK_LINES = 10_000         # lines of a split that one task ranks at a time
+
+
+def _in_blocks(lines: DataFrame, order: str) -> DataFrame:
+    return lines.withColumn("_block", F.floor(F.col(order) / BLOCK_LINES))
+
+
 def eligible_lines(lines: DataFrame, max_lines: int, split: str = "file",
                    order: str = "line_no") -> DataFrame:
-    """The first ``max_lines`` non-null lines of every split, in ``order``."""
-    first = Window.partitionBy(split).orderBy(order)
-    return (lines.where(F.col("line").isNotNull())
-            .withColumn("_n", F.row_number().over(first))
-            .where(F.col("_n") <= max_lines).drop("_n"))
+    """The first ``max_lines`` non-null lines of every split, in ``order`` (a line number).
+
+    Only line counts per block of a split meet in one task: they tell which blocks are
+    eligible as a whole and in which one the limit falls, whose lines are then ranked.
+    """
+    lines = lines.where(F.col("line").isNotNull())
+    if max_lines <= GROUP_LIMIT:
+        first = Window.partitionBy(split).orderBy(order)
+        return (lines.withColumn("_n", F.row_number().over(first))
+                .where(F.col("_n") <= max_lines).drop("_n"))
+    lines = _in_blocks(lines, order)
+    earlier = Window.partitionBy(split).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(split, "_block").agg(F.count("*").alias("_size")).select(
+        split, "_block", "_size",
+        (F.lit(max_lines) - F.coalesce(F.sum("_size").over(earlier), F.lit(0))).alias("_room"))
+    rows = lines.join(blocks.where("_room > 0"), [split, "_block"])
+    within = Window.partitionBy(split, "_block").orderBy(order)
+    cut = rows.where("_size > _room").withColumn("_n", F.row_number().over(within)).where(
+        "_n <= _room").drop("_n")
+    return rows.where("_size <= _room").unionByName(cut).drop("_block", "_size", "_room")
 
 
 def _with_priority(lines: DataFrame, seed: int, row_id: str) -> DataFrame:
@@ -33,15 +57,24 @@ def _with_priority(lines: DataFrame, seed: int, row_id: str) -> DataFrame:
 def reservoir_per_split(lines: DataFrame, k: int = 10, max_lines: int = 100, seed: int = 0,
                         split: str = "file", row_id: str = "line_id") -> DataFrame:
     """Up to ``k`` eligible lines of every split, without replacement."""
-    return _per_split(lines, F.lit(k), max_lines, seed, split, row_id)
+    return _per_split(lines, k, max_lines, seed, split, row_id)
 
 
-def _per_split(lines: DataFrame, quota, max_lines: int, seed: int, split: str,
+def _per_split(lines: DataFrame, quota: int, max_lines: int, seed: int, split: str,
                row_id: str) -> DataFrame:
-    pick = Window.partitionBy(split).orderBy("_priority", row_id)
-    return (_with_priority(eligible_lines(lines, max_lines, split), seed, row_id)
-            .withColumn("_r", F.row_number().over(pick))
-            .where(F.col("_r") <= quota).select(*SAMPLE_COLUMNS))
+    """The ``quota`` eligible lines of smallest priority of every split.
+
+    Samples merge: the best lines of a split are among the best of its blocks, so no task
+    receives a whole split.
+    """
+    rows = _with_priority(eligible_lines(lines, max_lines, split), seed, row_id)
+    groups = [[split]]
+    if max_lines > GROUP_LIMIT:
+        rows, groups = _in_blocks(rows, "line_no"), [[split, "_block"], [split]]
+    for group in groups:
+        pick = Window.partitionBy(*group).orderBy("_priority", row_id)
+        rows = rows.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") <= quota)
+    return rows.select(*SAMPLE_COLUMNS)
 
 
 def reservoir_total(lines: DataFrame, k: int = 1000, max_lines: int = 100000, seed: int = 0,
@@ -50,9 +83,8 @@ def reservoir_total(lines: DataFrame, k: int = 1000, max_lines: int = 100000, se
 
     Splits are the files with at least one non-null line; a quota of 0 gives no rows.
     """
-    splits = lines.where(F.col("line").isNotNull()).select(F.count_distinct(split)).scalar()
-    quota = F.floor(F.lit(k) / splits)
-    return _per_split(lines, quota, max_lines, seed, split, row_id)
+    splits = lines.where(F.col("line").isNotNull()).select(F.count_distinct(split)).first()[0]
+    return _per_split(lines, k // max(splits, 1), max_lines, seed, split, row_id)
 
 
 def reservoir_exact_k(lines: DataFrame, k: int = 1000, max_lines: int = 100000, seed: int = 0,

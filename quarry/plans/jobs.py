@@ -299,28 +299,37 @@ def avro_bytes_sink_job(payloads: DataFrame, output: str, quarantine: str | None
     return avro.avro_bytes_scan(payloads.sparkSession, output)
 
 
-def lzop_roundtrip(lines: DataFrame, compressed: str, restored: str) -> DataFrame:
+BLOCK_LINES = 100_000        # lines of a file that one task compresses
+
+
+def lzop_roundtrip(lines: DataFrame, compressed: str, restored: str,
+                   block_lines: int = BLOCK_LINES) -> DataFrame:
     """Compress each file of ``(file, line_no, line)`` rows to LZOP, then restore it.
 
-    Every file becomes one ``.lzo`` file and then one plain file, lines in order.
+    A file becomes a folder of numbered blocks of ``block_lines`` lines, one ``.lzo`` file and
+    then one plain file each, so that several tasks share a large file.
     Returns (file, line_no, line) read from the restored files.
     """
     spark = lines.sparkSession
-    by_file = (lines.where(F.col("line").isNotNull()).repartition("file")
-               .sortWithinPartitions("file", "line_no"))
-    (by_file.select("file", F.col("line").alias("value")).write.partitionBy("file")
-     .options(**write_options("lzop")).text(compressed))
-    unpacked = _partitioned_lines(spark, compressed)
-    (unpacked.sortWithinPartitions("file", "_block", "_rid").select("file", "value")
-     .write.partitionBy("file").text(restored))
-    back = _partitioned_lines(spark, restored)
-    in_file = Window.partitionBy("file").orderBy("_block", "_rid")
-    return back.select("file", (F.row_number().over(in_file) - 1).cast("bigint").alias("line_no"),
-                       F.col("value").alias("line"))
-
-
-def _partitioned_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of a folder written with ``partitionBy("file")``, in scan order."""
-    return (spark.read.options(**READ_OPTIONS).schema("value string, file string")
-            .text(folder).select("file", F.col("_metadata.file_block_start").alias("_block"),
+    blocks = lines.where(F.col("line").isNotNull()).select(
+        "file", F.floor(F.col("line_no") / block_lines).alias("block"), "line_no",
+        F.col("line").alias("value"))
+    (blocks.repartition("file", "block").sortWithinPartitions("file", "block", "line_no")
+     .drop("line_no").write.partitionBy("file", "block").options(**write_options("lzop")).text(compressed))
+    unpacked = _block_lines(spark, compressed)
+    (unpacked.sortWithinPartitions("file", "block", "_rid").drop("_start", "_rid")
+     .write.partitionBy("file", "block").text(restored))
+    back = _block_lines(spark, restored)
+    sizes = back.groupBy("file", "block").agg(F.count("*").alias("_size"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file", "block", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_first"))
+    in_block = Window.partitionBy("file", "block").orderBy("_start", "_rid")
+    return back.withColumn("_n", F.row_number().over(in_block) - 1).join(starts, ["file", "block"]).select(
+        "file", (F.col("_first") + F.col("_n")).alias("line_no"), F.col("value").alias("line"))
+
+
+def _block_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder written with ``partitionBy("file", "block")``, in scan order."""
+    return (spark.read.options(**READ_OPTIONS).schema("value string, file string, block bigint")
+            .text(folder).select("file", "block", F.col("_metadata.file_block_start").alias("_start"),
                                  F.monotonically_increasing_id().alias("_rid"), "value"))

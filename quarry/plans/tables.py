@@ -155,12 +155,14 @@ def bloom_join(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_B
 
 
 def bloom_join_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Bloom-filtered join rechecked for state CA: exactly the CA users' activity."""
-    bloom = ca_bloom(spark, tables_dir)
+    """The Bloom-filtered join rechecked for state CA: exactly the CA users' activity.
+
+    The recheck makes the rows independent of the filter, so it is sized for 1 % of false
+    positives and few other rows are shuffled.
+    """
+    bloom = B.bloom_build_sized(ca_users_of(spark, tables_dir))
     return J.bloom_join(users_of(spark, tables_dir), logs_of(spark, tables_dir), bloom,
-                        raw=True, recheck_state="CA",
-                        shape=(B.DEFAULT_BITS, B.DEFAULT_HASHES),
-                        hot=hot_names_of(spark, tables_dir))
+                        raw=True, recheck_state="CA", hot=hot_names_of(spark, tables_dir))
 
 
 def bloom_fill_report(spark: SparkSession, tables_dir: str, num_bits: int = B.DEFAULT_BITS,
