@@ -4,7 +4,9 @@ One name may hold a large share of the activity rows.  A plain shuffle join send
 all of them to one task, so the whole job waits for it.  ``salted_join`` finds the
 hot keys from a small sample of the large side and splits each hot key's rows over
 several salt buckets; the rows of the small side with that key are copied into
-every bucket.  Which keys are salted never changes the result, only the balance.
+every bucket.  A key that is hot on both sides gets a grid instead: rows of the large side
+are dealt to its rows and copied along them, those of the small side to its columns, so that
+no task holds all of either.  Which keys are salted never changes the result, only the balance.
 Adaptive execution's skew-join splitting stays on as a second line of defence.
 """
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 BUCKETS = "_buckets"
+COLUMNS = "_columns"
+CELL_ROWS = 100_000          # rows of the small side that one salt bucket may hold
 
 
 def hot_keys(big: DataFrame, key: str, partitions: int, sample_fraction: float = 0.01,
@@ -62,32 +66,56 @@ def held(small: DataFrame, max_rows: int) -> DataFrame:
     return small.sparkSession.createDataFrame(rows, small.schema)
 
 
+def with_columns(hot: DataFrame, small: DataFrame, key: str, partitions: int,
+                 cell_rows: int = CELL_ROWS) -> DataFrame:
+    """``hot`` with the number of grid columns of each key: 1 up to ``cell_rows`` rows of ``small``.
+
+    Only rows of hot keys are counted, partially before the shuffle, and only one count per
+    hot key is kept.
+    """
+    counts = small.join(F.broadcast(hot.select(key)), key, "left_semi").groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    columns = F.least(F.lit(partitions), F.ceil(F.col("_rows") / cell_rows)).cast("int")
+    return held(hot.join(counts, key, "left").select(
+        key, BUCKETS, F.coalesce(columns, F.lit(1)).alias(COLUMNS)), 2 * partitions)
+
+
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column,
                 partitions: int, hot: DataFrame | None = None,
                 sample_fraction: float | None = 0.01, hint: str | None = None,
-                how: str = "inner") -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key`` with hot keys of ``big`` split.
+                cell_rows: int = CELL_ROWS) -> DataFrame:
+    """Inner equi-join of ``big`` and ``small`` on ``key`` with hot keys of ``big`` split.
 
     ``spread`` is a deterministic per-row expression of ``big`` (such as a row id)
     that picks a row's bucket, so a recomputed partition lands in the same bucket.
     ``hot`` overrides the sampled hot keys; ``sample_fraction=None`` turns salting
-    off.  ``hint`` is passed to the join of the small side (for example ``merge``).
+    off.  ``hint`` is passed to the join of the small side (for example ``merge``).  A hot key
+    with more than ``cell_rows`` rows in ``small`` is split on that side too.
     """
     if hot is None and sample_fraction is not None:
         hot = held(hot_keys(big, key, partitions, sample_fraction), 2 * partitions)
     if hot is None:
         right = small.hint(hint) if hint else small
-        return big.join(right, key, how)
-    hot_b = F.broadcast(hot.select(key, BUCKETS))
-    big_s = (big.join(hot_b, key, "left")
-             .withColumn(SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64(spread), F.col(BUCKETS)).cast("int")))
-             .drop(BUCKETS))
-    small_s = (small.join(hot_b, key, "left")
-               .withColumn(SALT, F.explode(
-                   F.when(F.col(BUCKETS).isNull(), F.array(F.lit(0)))
-                   .otherwise(F.sequence(F.lit(0), F.col(BUCKETS) - 1))))
-               .drop(BUCKETS))
+        return big.join(right, key)
+    hot = with_columns(hot, small, key, partitions, cell_rows)
+    hot_b = F.broadcast(hot)
+
+    def cells(rows: DataFrame, own: str, others: str, by: Column, number) -> DataFrame:
+        """``rows`` in one ``own`` part of their key's grid each, copied to all ``others`` of it."""
+        mine = F.pmod(F.xxhash64(by), F.col(own)).cast("int")
+        copies = F.transform(F.sequence(F.lit(0), F.col(others) - 1), lambda other: number(mine, other))
+        return rows.join(hot_b, key, "left").withColumn(SALT, F.explode(
+            F.when(F.col(BUCKETS).isNull(), F.array(F.lit(0))).otherwise(copies))).drop(BUCKETS, COLUMNS)
+
+    if hot.where(F.col(COLUMNS) > 1).isEmpty():      # no row of the large side is copied
+        big_s = (big.join(hot_b, key, "left")
+                 .withColumn(SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0))
+                             .otherwise(F.pmod(F.xxhash64(spread), F.col(BUCKETS)).cast("int")))
+                 .drop(BUCKETS, COLUMNS))
+    else:
+        big_s = cells(big, BUCKETS, COLUMNS, spread, lambda row, column: row * F.col(COLUMNS) + column)
+    small_s = cells(small, COLUMNS, BUCKETS, F.struct(*small.columns),
+                    lambda column, row: row * F.col(COLUMNS) + column)
     if hint:
         small_s = small_s.hint(hint)
-    return big_s.join(small_s, [key, SALT], how).drop(SALT)
+    return big_s.join(small_s, [key, SALT]).drop(SALT)

@@ -62,3 +62,21 @@ def test_word_tokens_keep_empty_tokens(spark):
     tokens = W.explode_words(lines).where(F.col("line_id") == 1).orderBy("pos").collect()
     assert [(t.pos, t.word) for t in tokens] == [(0, "a"), (1, ""), (2, "b"), (3, "")]
     assert W.explode_words(lines).count() == sum(counts.values())
+
+
+def test_full_filters_let_every_key_pass_without_hashing(spark):
+    keys = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("name"))
+    full = B.fetched(B.bloom_build(keys))
+    rows = spark.createDataFrame([("other",), ("k1",), (None,)], "name string")
+    probed = B.bloom_probe(rows, full)
+    assert sorted(r.name for r in probed.collect()) == ["k1", "other"]
+    assert "md5" not in probed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_sized_by_a_sketch_keep_their_rate(spark):
+    keys = spark.range(20000).select(F.concat(F.lit("k"), F.col("id") % 5000).alias("name"))
+    bloom = B.bloom_build_sized(keys, target_fp=0.02)
+    others = spark.range(20000).select(F.concat(F.lit("o"), "id").alias("name"))
+    assert B.false_positive_rate(others, bloom).first()["rate"] < 0.025
+    assert B.bloom_probe(keys, bloom).count() == 20000
+    assert B.bloom_build_sized(keys.limit(0)).count() == 1

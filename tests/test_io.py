@@ -9,7 +9,7 @@ from quarry.operators import logs as L
 from quarry.plans import jobs
 from quarry.sources import avro
 from quarry.sources.text import text_scan, text_scan_offsets
-from tests.helpers import line_rows
+from tests.helpers import files_rows, line_rows
 
 
 def scratch() -> str:
@@ -106,3 +106,22 @@ def test_word_counts_are_the_same_for_every_codec(spark, codec):
     assert counts == again
     assert counts[""] == 2 and counts["cat"] == 1 and counts["cat."] == 1
     assert counts["x"] == 1 and counts["y"] == 1 and counts["a\tb"] == 1 and counts["c"] == 1
+
+
+def test_offsets_shuffle_split_totals_and_no_lines(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("one\ntwo\n")
+    scanned = text_scan_offsets(spark, str(tmp_path))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    local = plan[plan.index("MapInArrow"):]
+    assert "Exchange" not in local[:local.index("BroadcastExchange")]
+
+
+def test_large_files_are_compressed_in_blocks(spark, tmp_path):
+    rows = files_rows(spark, {"a": [None if i % 9 == 4 else f"line {i}" for i in range(95)], "b": ["", "x"]})
+    back = jobs.lzop_roundtrip(rows, str(tmp_path / "c"), str(tmp_path / "r"), block_lines=10)
+    found = {}
+    for r in sorted(back.collect()):
+        found.setdefault(r.file, []).append((r.line_no, r.line))
+    kept = [f"line {i}" for i in range(95) if i % 9 != 4]
+    assert found == {"a": list(enumerate(kept)), "b": [(0, ""), (1, "x")]}
+    assert len(list((tmp_path / "c").glob("file=a/block=*/*.lzo"))) == 10

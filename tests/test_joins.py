@@ -90,3 +90,30 @@ def test_exact_join_within_bloom_join_within_all_pairs(spark, odd_dir):
     probed = {tuple(r) for r in J.bloom_join(users, logs, bloom).select(*ids).collect()}
     every = {tuple(r) for r in J.repartition_join(users, logs).select(*ids).collect()}
     assert exact <= probed <= every and len(probed) > len(exact)
+
+
+def test_a_name_hot_on_both_sides_is_split_on_both(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.skew import salted_join
+
+    big = spark.range(6000).select(F.when(F.col("id") % 3 > 0, "hot").otherwise(
+        F.concat(F.lit("n"), F.col("id") % 50)).alias("name"), F.col("id").alias("log"))
+    small = spark.range(450).select(F.when(F.col("id") < 400, "hot").otherwise(
+        F.concat(F.lit("n"), F.col("id") - 400)).alias("name"), F.col("id").alias("user"))
+    hot = spark.createDataFrame([("hot", 4)], "name string, _buckets int")
+    joined = salted_join(big, small, "name", F.col("log"), 8, hot=hot, cell_rows=100)
+    got = joined.withColumn("task", F.spark_partition_id())
+    assert got.count() == 4000 * 400 + 2000
+    assert got.select("log", "user").distinct().count() == 4000 * 400 + 2000
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(big, small, "name", F.col("log"), 8, hot=hot, cell_rows=100)
+        tasks = joined.where("name = 'hot'").groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count_distinct("user").alias("users"), F.count("*").alias("pairs")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Sixteen cells of about 1,000 x 100 rows over eight tasks.
+    assert len(tasks) >= 5 and max(t["pairs"] for t in tasks) < 0.45 * 4000 * 400

@@ -132,3 +132,15 @@ def test_ten_thousand_boundaries(spark):
     assert wrong.count() == 0
     counts = S.range_counts(keys, bounds)
     assert counts.count() == 10001 and counts.where("range_id > 0 and rows != 3").count() == 0
+
+
+def test_samples_over_many_blocks_equal_those_over_one(spark, monkeypatch):
+    lines = split_lines(spark).withColumn("line", F.when(F.col("line_id") % 7 > 0, F.col("line")))
+    monkeypatch.setattr(M, "GROUP_LIMIT", 100000)
+    want = [sorted(map(tuple, found.collect())) for found in (
+        M.eligible_lines(lines, 90), M.reservoir_total(lines, 60, 90), M.reservoir_exact_k(lines, 60, 90))]
+    monkeypatch.setattr(M, "GROUP_LIMIT", 0)
+    monkeypatch.setattr(M, "BLOCK_LINES", 16)
+    got = [sorted(map(tuple, found.select(*M.SAMPLE_COLUMNS).collect())) for found in (
+        M.eligible_lines(lines, 90), M.reservoir_total(lines, 60, 90), M.reservoir_exact_k(lines, 60, 90))]
+    assert got == want and [len(rows) for rows in want] == [126, 42, 60]
