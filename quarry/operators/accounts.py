@@ -11,6 +11,20 @@ from quarry.session import saved
 NO_ADDRESS = "-"
 
 
+def _followed(moves: DataFrame, path: str) -> DataFrame:
+    """``moves`` (group_name, to) led on to groups that stay, as the group that a group joins may
+    itself join another. Each step doubles how far a move leads."""
+    step = 0
+    while True:
+        onward = moves.select(F.col("group_name").alias("to"), F.col("to").alias("onward"))
+        moved = saved(moves.join(onward, "to", "left").select(
+            "group_name", F.coalesce("onward", "to").alias("to"),
+            F.col("onward").isNotNull().alias("moved")), f"{path}-{step}")
+        moves, step = moved.drop("moved"), step + 1
+        if moved.where("moved").isEmpty():
+            return moves
+
+
 def linked_accounts(logs: DataFrame, work: str) -> DataFrame:
     """(name, group_name, group_size): names linked by common addresses, directly or in chains.
 
@@ -33,10 +47,7 @@ def linked_accounts(logs: DataFrame, work: str) -> DataFrame:
             F.min("least").alias("to")).where("to < group_name"), f"{work}/moves-{turn}")
         if moves.isEmpty():
             break
-        # The group that a group joins may itself join another.
-        onward = moves.select(F.col("group_name").alias("to"), F.col("to").alias("onward"))
-        moves = moves.join(onward, "to", "left").select(
-            "group_name", F.coalesce("onward", "to").alias("to"))
+        moves = _followed(moves, f"{work}/followed-{turn}")
         joined = F.coalesce("to", "group_name").alias("group_name")
         links = saved(links.join(shared, "ip_address", "left_semi").join(
             moves, "group_name", "left").select(joined, "ip_address").distinct(),

@@ -131,7 +131,7 @@ def activity_join_stream(spark: SparkSession, users: DataFrame, folder: str, out
     return _trigger(writer, available_now).start()
 
 
-DAILY_NAMES = "day DATE, event STRING, name STRING, events BIGINT"
+DAILY_NAMES = "event STRING, name STRING, events BIGINT, batch_id BIGINT, day DATE"
 
 
 def daily_activity_stream(spark: SparkSession, folder: str, output: str, quarantine: str,
@@ -152,12 +152,14 @@ def daily_activity_stream(spark: SparkSession, folder: str, output: str, quarant
             "overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
         parsed.where(F.col("reason").isNull()).groupBy(day.alias("day"), "event", "name").agg(
-            F.count("*").alias("events")).write.mode("overwrite").parquet(
+            F.count("*").alias("events")).write.mode("overwrite").partitionBy("day").parquet(
             f"{output}/names/batch_id={batch_id}")
         parsed.unpersist()
-        names = spark.read.schema(f"{DAILY_NAMES}, batch_id BIGINT").parquet(f"{output}/names")
+        names = spark.read.schema(DAILY_NAMES).parquet(f"{output}/names")
         changed = names.where(F.col("batch_id") == batch_id).select("day", "event").distinct()
-        figures = (names.where(F.col("batch_id") <= batch_id)
+        # Earlier counts lie in a folder per day; those of other days are not read.
+        days = [r["day"] for r in changed.select("day").distinct().collect()]
+        figures = (names.where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
                    .join(changed, ["day", "event"], "left_semi")
                    .groupBy("day", "event", "name").agg(F.sum("events").alias("events"))
                    .groupBy("day", "event").agg(F.sum("events").alias("events"),

@@ -68,3 +68,15 @@ def test_history_extended_file_by_file_equals_one_load(spark):
         history = accounts.user_history(users.where(users.file == name), history)
     assert rows_of(history) == whole
     assert ("a", 3, 1, "CA", 7, 10, 2) in whole
+
+
+def test_long_chains_of_accounts_need_few_rounds(spark, tmp_path):
+    # Made-up names in ascending order, each sharing an address with the next one.
+    names = [f"n{i:04d}" for i in range(1601)]
+    rows = spark.createDataFrame(
+        [(n, f"10.0.{i // 200}.{i % 200}") for i, n in enumerate(names)]
+        + [(n, f"10.0.{(i + 1) // 200}.{(i + 1) % 200}") for i, n in enumerate(names)],
+        "name string, ip_address string")
+    groups = accounts.linked_accounts(rows, str(tmp_path / "work"))
+    assert {tuple(r) for r in groups.select("group_name", "group_size").distinct().collect()} == {("n0000", 1601)}
+    assert len(list((tmp_path / "work").glob("moves-*"))) <= 3
