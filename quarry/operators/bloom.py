@@ -10,6 +10,7 @@ the shuffle; probing is a plain filter expression evaluated before any shuffle.
 
 from __future__ import annotations
 
+import json
 import math
 from functools import reduce
 
@@ -131,8 +132,9 @@ def _probe(rows: DataFrame, bloom: DataFrame, key: str, num_bits: int,
     words = list(bloom.first()["words"]) if num_bits <= LITERAL_MAX_BITS else None
     if words and sum(map(int.bit_count, words)) == num_bits:
         return rows, F.col(key).isNotNull(), []
-    # A literal keeps the probe free of per-reference subqueries.
-    words = bloom.select("words").scalar() if words is None else F.lit(words).cast("array<bigint>")
+    # One literal keeps the probe free of per-reference subqueries, and the plan small.
+    words = (bloom.select("words").scalar() if words is None
+             else F.from_json(F.lit(json.dumps(words)), "array<bigint>"))
     positions = bloom_positions(F.col(key), num_bits, num_hashes)
     names = [f"_bloom_bit{i}" for i in range(num_hashes)]
     pinned = pin_columns(rows, **dict(zip(names, positions))).withColumn("_bloom_words", words)
@@ -161,13 +163,14 @@ def fetched(bloom: DataFrame) -> DataFrame:
     Its size is fixed by its bit count, so fetching it is bounded; probes of several
     inputs then share one build instead of each re-running it.
     """
-    num_bits, _ = filter_shape(bloom)
-    if num_bits > LITERAL_MAX_BITS:
+    small = F.when(F.col("num_bits") <= LITERAL_MAX_BITS, F.col("words")).alias("words")
+    row = bloom.select("num_bits", "num_hashes", small).first()
+    if row is None:
+        raise ValueError("the Bloom filter DataFrame has no row")
+    if row["words"] is None:
         return bloom
-    row = bloom.first()
     return bloom.sparkSession.createDataFrame(
-        [(row["num_bits"], row["num_hashes"], list(row["words"]))],
-        "num_bits int, num_hashes int, words array<bigint>")
+        [row], "num_bits int, num_hashes int, words array<bigint>")
 
 
 def bloom_probe(rows: DataFrame, bloom: DataFrame, key: str = "name",

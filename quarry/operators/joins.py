@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.bloom import bloom_probe, fetched
 from quarry.operators.records import PARSED_LOGS_SQL, PARSED_USERS_SQL, sampled_names
-from quarry.operators.skew import held, hot_keys_of_sample, salted_join
+from quarry.operators.skew import CELL_ROWS, held, hot_keys_of_sample, salted_join
 
 TYPED_PAIR_COLUMNS = ["name", "user_line_id", "log_line_id", "age", "state", "event",
                       "ip_address"]
@@ -33,6 +33,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Largest user side per shuffle partition that a hash join may hold in memory; a
 # hash join's build side cannot spill, so beyond this the join sorts and merges.
 DEFAULT_HASH_BUILD_BYTES = 128 * 1024 * 1024
+ROW_BYTES = 64               # counted for each row besides its text
 
 
 def _partitions(df: DataFrame) -> int:
@@ -62,12 +63,12 @@ def _log_side(logs: DataFrame) -> DataFrame:
 
 
 def _pairs(users: DataFrame, logs: DataFrame, hint: str, sample_fraction: float | None,
-           hot: DataFrame | None = None) -> DataFrame:
+           hot: DataFrame | None = None, cell_rows: int | None = CELL_ROWS) -> DataFrame:
     log_side = _log_side(logs.where(F.col("name").isNotNull()))
     user_side = _user_side(users.where(F.col("name").isNotNull()))
     joined = salted_join(log_side, user_side, "name", F.col("_spread"),
                          _partitions(logs), hot=hot, sample_fraction=sample_fraction,
-                         hint=hint)
+                         hint=hint, cell_rows=cell_rows)
     return joined.drop("_spread")
 
 
@@ -83,7 +84,7 @@ def repartition_join(users: DataFrame, logs: DataFrame, raw: bool = False,
     their size stays under ``max_build_bytes``; larger inputs take the sort-merge
     join, which spills, with the same rows.
     """
-    pairs = _pairs(users, logs, hash_or_merge(users, max_build_bytes), sample_fraction, hot)
+    pairs = _pairs(users, logs, *_strategy(users, max_build_bytes, sample_fraction, hot))
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))
 
 
@@ -111,23 +112,31 @@ def last_per_key(users: DataFrame, key: str = "name") -> DataFrame:
             .select(key, "u.line_id", "u.age", "u.state", "u.line"))
 
 
-def hash_or_merge(users: DataFrame, max_build_bytes: int) -> str:
+def hash_or_merge(users: DataFrame, max_build_bytes: int, size: int | None = None) -> str:
     """``shuffle_hash`` when the users per shuffle partition fit ``max_build_bytes``,
-    else ``merge``."""
-    budget = max_build_bytes * _partitions(users)
-    fits = broadcast_fits(users.select("name", "line"), budget, ["name", "line"])
-    return "shuffle_hash" if fits else "merge"
+    else ``merge``.  ``size`` is their ``size_bound`` where it is known."""
+    if size is None:
+        size = size_bound(users, ["name", "line"])
+    return "shuffle_hash" if size <= max_build_bytes * _partitions(users) else "merge"
 
 
-def broadcast_fits(df: DataFrame, max_bytes: int, text_columns: list[str]) -> bool:
-    """Whether ``df`` stays under ``max_bytes``, by an upper bound computed on the cluster.
+def _strategy(users: DataFrame, max_build_bytes: int, sample_fraction: float | None,
+              hot: DataFrame | None) -> tuple:
+    """The last arguments of ``_pairs`` by the size of ``users``: names that are hot among them
+    too are only looked for where there are many."""
+    size = size_bound(users, ["name", "line"])
+    return (hash_or_merge(users, max_build_bytes, size), sample_fraction, hot,
+            CELL_ROWS if size > ROW_BYTES * CELL_ROWS else None)
 
-    The bound adds 64 bytes of row overhead to the UTF-8 length of ``text_columns``.
+
+def size_bound(df: DataFrame, text_columns: list[str]) -> int:
+    """An upper bound of the bytes of ``df``, computed on the cluster.
+
+    It adds ROW_BYTES of overhead per row to the UTF-8 length of ``text_columns``.
     """
     size = F.sum(sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in text_columns),
-                     F.lit(64)))
-    total = df.agg(size.alias("bytes")).first()["bytes"] or 0
-    return int(total) <= max_bytes
+                     F.lit(ROW_BYTES)))
+    return int(df.agg(size.alias("bytes")).first()["bytes"] or 0)
 
 
 def replicated_join(users: DataFrame, logs: DataFrame,
@@ -144,13 +153,12 @@ def replicated_join(users: DataFrame, logs: DataFrame,
     """
     kept = _user_side(last_per_key(users))
     log_side = _log_side(logs.where(F.col("name").isNotNull()))
-    if broadcast_fits(users.select("name", "state", "line"), max_broadcast_bytes,
-                      ["name", "state", "line"]):
+    if size_bound(users, ["name", "state", "line"]) <= max_broadcast_bytes:
         joined = log_side.join(F.broadcast(kept), "name")
     else:
         hot = hot_names(hot_lines) if hot_lines is not None else None
         joined = salted_join(log_side, kept, "name", F.col("_spread"), _partitions(logs),
-                             hot=hot, sample_fraction=sample_fraction)
+                             hot=hot, sample_fraction=sample_fraction, cell_rows=None)
     line = F.concat_ws("\t", "name", F.col("age").cast("string"), "state", "name",
                        "event", "ip_address")
     return joined.select(*TYPED_PAIR_COLUMNS, "user_line", "log_line", line.alias("line"))
@@ -178,8 +186,7 @@ def bloom_join(users: DataFrame, logs: DataFrame, bloom: DataFrame, raw: bool =
     bloom = fetched(bloom)
     users_p = bloom_probe(users, bloom, "name", shape)
     logs_p = bloom_probe(logs, bloom, "name", shape)
-    strategy = hash_or_merge(users, DEFAULT_HASH_BUILD_BYTES)
-    pairs = _pairs(users_p, logs_p, strategy, sample_fraction, hot)
+    pairs = _pairs(users_p, logs_p, *_strategy(users, DEFAULT_HASH_BUILD_BYTES, sample_fraction, hot))
     if recheck_state is not None:
         pairs = pairs.where(F.col("state") == F.lit(recheck_state))
     return pairs.select(*(RAW_PAIR_COLUMNS if raw else TYPED_PAIR_COLUMNS))

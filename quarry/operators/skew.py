@@ -83,21 +83,23 @@ def with_columns(hot: DataFrame, small: DataFrame, key: str, partitions: int,
 def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column,
                 partitions: int, hot: DataFrame | None = None,
                 sample_fraction: float | None = 0.01, hint: str | None = None,
-                cell_rows: int = CELL_ROWS) -> DataFrame:
+                cell_rows: int | None = CELL_ROWS) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``key`` with hot keys of ``big`` split.
 
     ``spread`` is a deterministic per-row expression of ``big`` (such as a row id)
     that picks a row's bucket, so a recomputed partition lands in the same bucket.
     ``hot`` overrides the sampled hot keys; ``sample_fraction=None`` turns salting
     off.  ``hint`` is passed to the join of the small side (for example ``merge``).  A hot key
-    with more than ``cell_rows`` rows in ``small`` is split on that side too.
+    with more than ``cell_rows`` rows in ``small`` is split on that side too; None says that
+    there is none.
     """
     if hot is None and sample_fraction is not None:
         hot = held(hot_keys(big, key, partitions, sample_fraction), 2 * partitions)
     if hot is None:
         right = small.hint(hint) if hint else small
         return big.join(right, key)
-    hot = with_columns(hot, small, key, partitions, cell_rows)
+    hot = (with_columns(hot, small, key, partitions, cell_rows) if cell_rows
+           else hot.withColumn(COLUMNS, F.lit(1)))
     hot_b = F.broadcast(hot)
 
     def cells(rows: DataFrame, own: str, others: str, by: Column, number) -> DataFrame:
@@ -107,7 +109,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, spread: Column,
         return rows.join(hot_b, key, "left").withColumn(SALT, F.explode(
             F.when(F.col(BUCKETS).isNull(), F.array(F.lit(0))).otherwise(copies))).drop(BUCKETS, COLUMNS)
 
-    if hot.where(F.col(COLUMNS) > 1).isEmpty():      # no row of the large side is copied
+    if not cell_rows or hot.where(F.col(COLUMNS) > 1).isEmpty():      # no row of the large side is copied
         big_s = (big.join(hot_b, key, "left")
                  .withColumn(SALT, F.when(F.col(BUCKETS).isNull(), F.lit(0))
                              .otherwise(F.pmod(F.xxhash64(spread), F.col(BUCKETS)).cast("int")))

@@ -101,7 +101,7 @@ def test_one_part_is_sorted_by_many_tasks(spark):
     names = [("Ng", "Al") if i % 3 == 0 else (f"n{i * 7919 % 1000}", f"f{i % 7}") for i in range(3000)]
     rows = spark.createDataFrame([(i, *name) for i, name in enumerate(names)],
                                  "line_id int, last_name string, first_name string")
-    sizes = [r["count"] for r in S.ranked(rows, [F.col("last_name")]).groupBy("_range").count().collect()]
+    sizes = [r["count"] for r in S.ranked(rows, [F.col("last_name")])[0].groupBy("_range").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 3000 / 4
     for n in (1, 3):
         found = S.secondary_sort(rows, n).collect()
