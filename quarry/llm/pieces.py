@@ -207,9 +207,10 @@ class Encoder:
                          np.int64)
         if not len(codes):
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
-        ids, counts = best_pieces(self.vocabulary, list(islice(number, known, None)))
-        self.ids = np.concatenate((self.ids, ids))
-        self.counts = np.concatenate((self.counts, counts))
+        if len(number) > known:
+            ids, counts = best_pieces(self.vocabulary, list(islice(number, known, None)))
+            self.ids = np.concatenate((self.ids, ids))
+            self.counts = np.concatenate((self.counts, counts))
         offsets, sizes = (np.cumsum(self.counts) - self.counts)[codes], self.counts[codes]
         ends = np.cumsum(sizes)
         flat = self.ids[np.repeat(offsets - (ends - sizes), sizes) + np.arange(ends[-1])]
