@@ -154,9 +154,9 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel, thres
 
 def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel,
                    threshold: float = 0.5) -> DataFrame:
-    """``docs`` (doc_id, text, n_chars) in which ``<SECRET>`` stands for every secret found.
+    """``docs`` (doc_id, text) in which ``<SECRET>`` stands for every secret found.
 
-    All rows and columns are kept and n_chars follows the new text. Only documents with a
+    All rows and columns are kept; n_chars, where there is one, follows the new text. Only documents with a
     candidate are joined to the findings; a secret is replaced wherever its document has it.
     """
     suspect = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
@@ -165,6 +165,7 @@ def redact_secrets(docs: DataFrame, forest: RandomForestClassificationModel,
     cleaned = docs.where(suspect).join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     text = F.aggregate(F.coalesce("_tokens", F.array().cast("array<string>")), F.col("text"),
                        lambda text, token: F.replace(text, token, F.lit(REPLACEMENT)))
-    cleaned = cleaned.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cleaned = cleaned.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.where(~suspect).unionByName(cleaned.select(*(f"`{c}`" for c in docs.columns)))
