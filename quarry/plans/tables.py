@@ -311,7 +311,7 @@ def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     For every file f: later_min = the earliest arrival of any file whose name sorts
     after f; f is late when it arrived after later_min.  The suffix minimum is taken
-    in two steps so no task holds every file: files are range-partitioned by name and
+    in two steps so no task holds every file: files are sorted by name, saved and
     scanned per range, and a table of one row per range (bounded by the partition
     count) carries the minimum of all later ranges.
     """
@@ -319,9 +319,7 @@ def late_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lines = read_table(spark, tables_dir, "activity_lines")
     files = lines.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (files.repartitionByRange(parts, "file")
-              .withColumn("_range", F.spark_partition_id()))
+    ranged, _ = S.ranked(files, [F.col("file")])
     after = Window.partitionBy("_range").orderBy(F.col("file").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_min", F.min("arrived_at").over(after))
