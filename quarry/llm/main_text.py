@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,178 +21,205 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 SURGE_CHARS = 86             # a window sum that only running text reaches
 
+# Quotes open a value only after an equals sign; a value that is never closed ends with its tag.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|textarea|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
+    rf"|<(script|style|template|noscript|iframe|textarea|svg|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})(?:>|\Z)"
     r"|<[/!?][^>]*(?:>|\Z)"
     r"|([^<]+|<)", re.I | re.S)
-ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|\b(hidden)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+HIDING = re.compile(r"display\s*:\s*none", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd
     label mark q s samp small span strike strong sub sup time tt u var wbr br""".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track wbr""".split())
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li ul ol dl dt dd".split()) | INLINE
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = frozenset("p blockquote pre li ul ol dl dt dd".split()) | HEADINGS | INLINE
 MARKED = frozenset("article main".split())
 LEFT_OUT = frozenset("""head nav footer aside form menu dialog button select audio video canvas
     object header""".split())
+# Elements whose class, id and role say nothing about their place: they are parts of a text, or the page.
+UNNAMED = frozenset("html body p".split()) | HEADINGS | INLINE
+# Open elements that the start of another one ends.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"},
+            "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # Words of class, id and role attributes that name what stands around an article.
 AROUND = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies disqus footer gdpr login menu
-    menubar modal nav navbar navigation newsletter notice outbrain pager pagination popup promo
-    promotion recommended related search share sharing sidebar signup social sponsor sponsored
-    subscribe subscription taboola toolbar widget""".split())
+    complementary consent contentinfo cookie cookies footer gdpr login menu menubar modal nav navbar
+    navigation newsletter notice outbrain pager pagination popup promo promotion recommended related
+    search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola
+    toolbar widget""".split())
+# Those of reader comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies responses".split())
+# A name with one of these says what an element has or allows, not what it is (has-sidebar).
+STATES = frozenset("has with without no open closed enabled disabled".split())
 
 
-def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds what is never part of the article."""
-    if tag in LEFT_OUT:
-        return not (tag == "header" and in_article)
-    for name, *values, hidden in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if hidden or (name.lower() == "style" and re.search(r"display\s*:\s*none", value, re.I)):
-            return True
-        if name.lower() in ("class", "id", "role") and not AROUND.isdisjoint(
-                map(str.lower, NAME_PART.findall(value))):
-            return True
-    return False
-
+@dataclass(slots=True, eq=False)
+class Element:
+    """An open element of a page."""
 
-def _may_hold_article(tag: str, attributes: str) -> bool:
-    """Whether an element that seems to stand around the article can also be wrapped around it:
-    a form, or one that only its class, id or role names so."""
-    return tag not in TEXT_BLOCKS and (tag == "form" or tag not in LEFT_OUT) and not any(
-        hidden or name.lower() == "style" and re.search(r"display\s*:\s*none", "".join(values), re.I)
-        for name, *values, hidden in ATTRIBUTE.findall(attributes))
+    tag: str
+    start: int                              # where its tag starts; -1: the page itself
+    out: bool = False                       # not part of the article
+    marked: bool = False                    # in an article that the page marks
+    container: Element | None = None        # the nearest element, or this, that is no text block
+    chars: int = 0                          # text of the blocks that it is the container of
+    before: tuple[int, int] | None = None   # marked and running text before it, if it may hold the article
 
 
-def article_holders(page: str) -> tuple[frozenset[int], frozenset[int]]:
-    """Where the elements start that hold most of the page's article, whatever their names say,
-    and where those start that themselves hold running text.
+@dataclass(slots=True)
+class Survey:
+    """Where the elements start that hold most of a page's article, whatever their names say
+    (``holders``), and those that are the containers of running text (``running``).
 
     The article is the text that the page marks as such or, without marks, its running text.
     """
-    blocks: list[tuple[int, bool, tuple[int, ...], int]] = []
-    page_lines(page, blocks=blocks)
-    own: dict[int, int] = {}
-    for size, *_, parent in blocks:
-        own[parent] = own.get(parent, 0) + size
-    if any(marked for _, marked, *_ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    else:
-        blocks = [b for b in blocks if b[0] * WINDOW_LINES >= SURGE_CHARS]
-    held: dict[int, int] = {}
-    for size, _, holders, _ in blocks:
-        for start in holders:
-            held[start] = held.get(start, 0) + size
-    total = sum(size for size, *_ in blocks)
-    return (frozenset(start for start, size in held.items() if 2 * size > total),
-            frozenset(start for start, size in own.items() if size >= SURGE_CHARS))
-
-
-def page_lines(page: str, by_name: bool = True, holders: frozenset[int] = frozenset(),
-               running: frozenset[int] = frozenset(),
-               blocks: list[tuple[int, bool, tuple[int, ...], int]] | None = None
-               ) -> list[tuple[str, bool]]:
-    """The blocks of a page as (text, inside a marked article), left-out elements as blanks.
+
+    holders: set[int] = field(default_factory=set)
+    running: set[int] = field(default_factory=set)
+
+
+def names_of(attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden, and the words of its class, id and role."""
+    hidden, words = False, set()
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or (name == "style" and HIDING.search(value)):
+            hidden = True
+        elif name in ("class", "id", "role"):
+            for part in value.split():
+                found = {word.lower() for word in NAME_PART.findall(part)}
+                if STATES.isdisjoint(found):
+                    words |= found
+    return hidden, words
+
+
+def place_of(tag: str, attributes: str, in_article: bool, by_name: bool) -> tuple[bool, bool]:
+    """Whether an element seems to stand around the article, and if so whether it can still be
+    wrapped around it: a form, or one that only its class, id or role names so.
+
+    Hidden elements and reader comments never hold the article.
+    """
+    hidden, words = names_of(attributes) if attributes else (False, set())
+    if tag in UNNAMED:
+        words = set()
+    if hidden or not COMMENTS.isdisjoint(words):
+        return True, False
+    if tag in LEFT_OUT:
+        return not (tag == "header" and in_article), tag == "form"
+    return by_name and not AROUND.isdisjoint(words), tag not in TEXT_BLOCKS
+
+
+def page_lines(page: str, by_name: bool = True, known: Survey | None = None
+               ) -> tuple[list[tuple[str, str, bool]], Survey]:
+    """The blocks of a page as (text, tag, inside a marked article), left-out elements as blanks,
+    and what they say about the page.
 
     ``by_name`` also leaves out elements whose class, id or role says that they stand around
-    the article. Elements that start at one of ``holders`` are not left out, and those that start
-    at one of ``running`` get no blanks. If ``blocks`` is given, no element that may hold the
-    article is left out, and each block's length, mark, such elements around it and parent are
-    added. Character references are decoded and white space becomes one space.
+    the article, but not the ``known`` holders of it; the containers of running text get no
+    blanks. Without ``known``, no element that may hold the article is left out. Character
+    references are decoded and white space becomes one space.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, str, bool]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []     # tag, left out, in a marked article
-    own_chars: dict[int, int] = {}                   # text that the element at a depth holds
-    starts_at = {0: -1}                              # start of the element at a depth
-    around: dict[int, int] = {}                      # start of such an element by its depth
+    whole = Element("", -1)
+    whole.container = whole
+    stack, is_open = [whole], Counter()
+    seen, held = [0, 0], {}                 # marked and running text so far; that in each holder
+    found_out = Survey()
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
-            lines.append((text, bool(open_tags) and open_tags[-1][2]))
-            depth = next((d for d in range(len(open_tags), 0, -1)
-                          if open_tags[d - 1][0] not in TEXT_BLOCKS), 0)
-            own_chars[depth] = own_chars.get(depth, 0) + len(text)
-            if blocks is not None:
-                blocks.append((len(text), lines[-1][1], tuple(
-                    start for d, start in around.items() if d <= len(open_tags)),
-                    starts_at[depth]))
-
-    def gap(marked: bool, left_out: bool) -> None:
+            top = stack[-1]
+            lines.append((text, top.tag, top.marked))
+            top.container.chars += len(text)
+            seen[0] += len(text) * top.marked
+            seen[1] += len(text) * (len(text) * WINDOW_LINES >= SURGE_CHARS)
+
+    def close() -> None:
+        element = stack.pop()
+        is_open[element.tag] -= 1
+        if element.before:
+            held[element.start] = [now - then for now, then in zip(seen, element.before, strict=True)]
+        if element.chars >= SURGE_CHARS:
+            found_out.running.add(element.start)
+
+    def gap(left_out: bool) -> None:
         """Blank lines end a stretch of text, but not inside an article, nor inside an
         element that itself holds running text: the text may go on after an advert.
         Only text before an article counts at its borders."""
-        depth = len(open_tags)
-        if not marked and own_chars.get(depth, 0) < SURGE_CHARS and not (
-                left_out and starts_at[depth] in running):
-            lines.extend([("", False)] * WINDOW_LINES)
-
-    for found in TOKEN.finditer(page):
-        _, slash, tag, attributes, text = found.groups()
-        out, marked = open_tags[-1][1:] if open_tags else (False, False)
+        top = stack[-1]
+        if not top.marked and top.chars < SURGE_CHARS and not (
+                left_out and known and top.start in known.running):
+            lines.extend([("", "", False)] * WINDOW_LINES)
+
+    for token in TOKEN.finditer(page):
+        _, slash, tag, attributes, text = token.groups()
         if text is not None:
-            if not out:
+            if not stack[-1].out:
                 parts.append(html.unescape(text))
             continue
         if tag is None:
             continue
         tag = tag.lower()
-        if tag == "br" and not out:
+        if tag == "br" and not stack[-1].out:
             parts.append(" ")
         if tag in INLINE and (slash or tag in VOID or not attributes) and not (
-                slash and open_tags and open_tags[-1][0] == tag):
+                slash and stack[-1].tag == tag):
             continue
         if tag not in INLINE:
             end_block()
             # A paragraph ends where the next block begins or its parent ends.
-            while open_tags and open_tags[-1][0] in ("p", *INLINE):
-                open_tags.pop()
-            out, marked = open_tags[-1][1:] if open_tags else (False, False)
+            while stack[-1].tag in ("p", *INLINE):
+                close()
         if slash:
-            if any(t == tag for t, *_ in open_tags):
-                while open_tags.pop()[0] != tag:
-                    pass
-                if tag in MARKED and not (open_tags and open_tags[-1][2]):
-                    gap(False, False)
+            if is_open[tag]:
+                while stack[-1].tag != tag:
+                    close()
+                close()
+                if tag in MARKED:
+                    gap(False)
             continue
         if tag in VOID:
             continue
-        if tag == "body":
-            open_tags.clear()
-            out = marked = False
-        starts = tag in MARKED and not out
-        leaves = not out and (tag in LEFT_OUT or by_name) and _is_around(
-            tag, attributes if by_name else "", marked)
+        while stack[-1].tag in ENDED_BY.get(tag, ()) or (tag == "body" and len(stack) > 1):
+            close()
+        top = stack[-1]
+        leaves, may_hold = (False, False) if top.out else place_of(tag, attributes, top.marked, by_name)
+        holds = leaves and may_hold and (known is None or token.start() in known.holders)
+        leaves = leaves and not holds
         if tag in INLINE and not leaves:
             continue
-        holds = leaves and (blocks is not None or found.start() in holders) and (
-            _may_hold_article(tag, attributes))
-        leaves = leaves and not holds
-        if leaves or (starts and not marked):
-            gap(marked, leaves)
-        open_tags.append((tag, out or leaves, (marked or starts) and not leaves))
-        own_chars[len(open_tags)] = 0
-        starts_at[len(open_tags)] = found.start()
-        around = {depth: start for depth, start in around.items() if depth < len(open_tags)}
-        if holds:
-            around[len(open_tags)] = found.start()
+        starts = tag in MARKED and not top.out
+        if leaves or starts:
+            gap(leaves)
+        element = Element(tag, token.start(), top.out or leaves, (top.marked or starts) and not leaves)
+        element.container = top.container if tag in TEXT_BLOCKS else element
+        element.before = tuple(seen) if holds else None
+        stack.append(element)
+        is_open[tag] += 1
     end_block()
-    return lines
+    while stack:
+        close()
+    kind = 0 if seen[0] else 1
+    found_out.holders.update(start for start, sizes in held.items() if 2 * sizes[kind] > seen[kind])
+    return lines, found_out
 
 
-def between_surge_and_dive(lines: list[tuple[str, bool]]) -> list[str]:
+def between_surge_and_dive(lines: list[tuple[str, str, bool]]) -> list[str]:
     """The blocks of every stretch of text that rises to running text.
 
     Where the page marks articles, those stretches are kept whatever their length and the
-    others are not. If no stretch rises far enough, those with the highest sum are kept.
+    others are not. If no stretch rises far enough, those with the highest sum are kept. A
+    main heading that stands apart before text without a heading is its title.
     """
-    sizes = [len(text) for text, _ in lines]
+    sizes = [len(text) for text, *_ in lines]
     sums = [sum(sizes[i:i + WINDOW_LINES]) for i in range(len(sizes))]
     stretches: list[tuple[int, int]] = []
     start = None
@@ -200,27 +229,29 @@ def between_surge_and_dive(lines: list[tuple[str, bool]]) -> list[str]:
         elif not total and start is not None:
             stretches.append((start, i))             # dive
             start = None
-    marked = [s for s in stretches if any(lines[i][1] for i in range(*s))]
+    marked = [s for s in stretches if any(lines[i][2] for i in range(*s))]
     highest = max((max(sums[a:b]) for a, b in stretches), default=0)
     kept = marked or [(a, b) for a, b in stretches
                       if max(sums[a:b]) >= min(SURGE_CHARS, highest)]
-    return [lines[i][0] for a, b in kept for i in range(a, b) if lines[i][0]]
+    blocks = [lines[i] for a, b in kept for i in range(a, b) if sizes[i]]
+    if blocks and not marked and blocks[0][1] not in HEADINGS:
+        blocks = [line for line in lines[:kept[0][0]] if line[1] == "h1"][-1:] + blocks
+    return [text for text, *_ in blocks]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by an empty line (empty if there is none)."""
     page = page or ""
-    holders, running = article_holders(page)
-    return "\n\n".join(
-        between_surge_and_dive(page_lines(page, holders=holders, running=running))
-        or between_surge_and_dive(page_lines(page, by_name=False, running=running)))
+    _, known = page_lines(page)
+    return "\n\n".join(between_surge_and_dive(page_lines(page, known=known)[0])
+                       or between_surge_and_dive(page_lines(page, False, known)[0]))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the main text of the column html (null: empty).
 
-    Broken and cut-off markup is read as far as it goes. Every row and all columns are kept
-    (an earlier text column is replaced).
+    Broken and cut-off markup is read as far as it goes. Every row, repeated ones too, and all
+    columns are kept (an earlier text column is replaced); an empty table gives an empty one.
     """
     @F.pandas_udf("string")
     def extract(htmls: pd.Series) -> pd.Series:
