@@ -26,10 +26,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     profiles = language.learn_profiles(docs.select("doc_id", "text", "lang"))
     if not profiles:
         return docs
-    found = saved(language.identify_languages(docs, profiles), "corpus-languages")
+    whole = docs.select("text", "lang", F.struct("*").alias("_row"))
+    found = saved(language.identify_languages(whole, profiles), "corpus-languages")
     found = language.in_known_languages(found, USUAL_LANGUAGE_SCORE)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(
-        *(f"`{c}`" for c in docs.columns))
+    return found.withColumn("_lang", F.coalesce("lang", "lang_pred")).select(
+        *(F.col("_lang").alias(c) if c == "lang" else F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -119,54 +119,59 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | None = None) ->
     return ordered.mapInPandas(format_all, FORMAT_SCHEMA.format(id=kind))
 
 
-class _Digest:
-    """What one conversation's formatted parts say when they are read back."""
-
-    def __init__(self, conv_id) -> None:
-        self.conv_id, self.turns, self.loss_chars, self.chars = conv_id, 0, 0, 0
-        self.turns_hash, self.loss_hash = hashlib.sha256(), hashlib.sha256()
-
-    def add(self, text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> None:
-        self.chars += len(text)
-        for role, said in FORMATTED.findall(text):
-            self.turns += 1
-            self.turns_hash.update(f"{unescaped(role)}\n{unescaped(said)}\n".encode())
-        starts, ends = np.asarray(starts)[mask], np.asarray(ends)[mask]
-        if len(starts):
-            apart = np.flatnonzero(starts[1:] > ends[:-1])
-            for a, b in zip(starts[np.append(0, apart + 1)], ends[np.append(apart, -1)],
-                            strict=True):
-                said = unescaped(text[a:b])
-                self.loss_chars += len(said)
-                self.loss_hash.update(said.encode())
-
-    def row(self) -> tuple:
-        return (self.conv_id, self.turns, self.turns_hash.hexdigest(), self.loss_chars,
-                self.loss_hash.hexdigest(), self.chars)
+def _said_under_mask(text: str, starts: np.ndarray, ends: np.ndarray, mask: np.ndarray) -> str:
+    """The unescaped text of the tokens under the loss mask."""
+    starts, ends = np.asarray(starts)[mask], np.asarray(ends)[mask]
+    if not len(starts):
+        return ""
+    apart = np.flatnonzero(starts[1:] > ends[:-1])
+    return "".join(unescaped(text[a:b]) for a, b in zip(
+        starts[np.append(0, apart + 1)], ends[np.append(apart, -1)], strict=True))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """One row per conversation, read back from the output of :func:`format_conversations`.
 
     turns_sha256 covers the role and text of every turn, loss_chars and loss_sha256 the text
-    under the loss mask, formatted_chars the rendered text.
+    under the loss mask, formatted_chars the rendered text. The parts may come in any order and
+    partition, as from a saved table.
     """
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kind = formatted.schema["conv_id"].dataType.simpleString()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest = None
         for batch in batches:
             rows = []
             for conv_id, part, text, starts, ends, mask in batch.itertuples(index=False):
+                turns = FORMATTED.findall(text)
+                rows.append((None if pd.isna(conv_id) else conv_id, part, len(turns), "".join(
+                    f"{unescaped(role)}\n{unescaped(said)}\n" for role, said in turns),
+                    _said_under_mask(text, starts, ends, np.asarray(mask, bool)), len(text)))
+            yield pd.DataFrame(rows, columns=["conv_id", "part", "n_turns", "turns", "loss", "chars"])
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        current = None
+        row = lambda: (current[0], current[1], current[2].hexdigest(), current[3],
+                       current[4].hexdigest(), current[5])
+        for batch in batches:
+            rows = []
+            for conv_id, part, n_turns, turns, loss, chars in batch.itertuples(index=False):
                 if part == 0:
-                    rows += [digest.row()] if digest else []
-                    digest = _Digest(None if pd.isna(conv_id) else conv_id)
-                digest.add(text, starts, ends, np.asarray(mask, bool))
+                    rows += [row()] if current else []
+                    current = [None if pd.isna(conv_id) else conv_id, 0, hashlib.sha256(), 0,
+                               hashlib.sha256(), 0]
+                current[1] += n_turns
+                current[2].update(turns.encode())
+                current[3] += len(loss)
+                current[4].update(loss.encode())
+                current[5] += chars
             yield pd.DataFrame(rows, columns=names)
-        if digest:
-            yield pd.DataFrame([digest.row()], columns=names)
-
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.select("conv_id", "part", "text", "token_starts", "token_ends", "loss_mask"
-                            ).mapInPandas(read, f"conv_id {kind}, n_turns long, turns_sha256 string, "
-                                          "loss_chars long, loss_sha256 string, formatted_chars long")
+        if current:
+            yield pd.DataFrame([row()], columns=names)
+
+    parts = formatted.select("conv_id", "part", "text", "token_starts", "token_ends", "loss_mask"
+                             ).mapInPandas(read, f"conv_id {kind}, part long, n_turns long, "
+                                           "turns string, loss string, chars long")
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInPandas(
+        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
+        "loss_sha256 string, formatted_chars long")

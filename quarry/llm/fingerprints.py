@@ -4,8 +4,8 @@ Every shingle of five words is hashed once. The top bits of the hash name one of
 and each bin keeps its least hash. An empty bin copies the bin that comes first in its own
 fixed order of the bins (the same order for every document), which keeps the chance that
 two documents agree in a bin equal to the Jaccard similarity of their shingle sets. The
-lowest four bits of each bin are stored, sixteen bins to a long; chance agreement of the
-bits (1 in 16) is taken out when fingerprints are compared.
+lowest eight bits of each bin are stored, eight bins to a long; chance agreement of the
+bits (1 in 256) is taken out when fingerprints are compared.
 """
 
 from __future__ import annotations

@@ -116,8 +116,9 @@ class RankOrder:
 def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``docs`` with lang_pred and lang_score, from the whole text alone.
 
-    Null texts and texts without a letter are ``und`` with score 0. All columns are kept (an
-    earlier lang_pred or lang_score is replaced).
+    Null texts and texts without a letter are ``und`` with score 0. Every row, repeated ones
+    too, and all columns are kept (an earlier lang_pred or lang_score is replaced); an empty
+    table gives an empty one.
     """
     order = RankOrder(profiles)
 
@@ -135,15 +136,15 @@ def in_known_languages(found: DataFrame, usual: float) -> DataFrame:
     """The rows of ``found`` (text, lang, lang_pred, lang_score) that are like their language.
 
     Short texts, and those in scripts of many characters, score low. So a text needs the
-    score ``usual``, or only the least score of the texts that are rightly labelled with its
-    language and at most about as long, if that is lower. Where there are none, any score
-    will do. A text whose own label agrees stays; ``und`` never does.
+    score ``usual`` or, if that is lower, the one that 99 % of the texts reach which are rightly
+    labelled with its language and about as long (else the longest of the shorter ones). Where
+    there are none, any score will do. A text whose own label agrees stays; ``und`` never does.
     """
     size = F.floor(F.log2(F.greatest(F.length("text"), F.lit(1)))).cast("int")
     scores = found.where("lang = lang_pred").groupBy("lang", size.alias("size")).agg(
-        F.min("lang_score").alias("score")).groupBy(F.col("lang").alias("_lang")).agg(
+        F.percentile_approx("lang_score", 0.01, 10_000).alias("score")).groupBy(F.col("lang").alias("_lang")).agg(
         F.collect_list(F.struct("size", "score")).alias("_scores"))
-    least = F.array_min(F.filter("_scores", lambda x: x["size"] <= size)["score"])
+    least = F.array_max(F.filter("_scores", lambda x: x["size"] <= size))["score"]
     enough = F.col("lang_score") >= F.least(F.lit(usual), F.coalesce(least, F.lit(0.0)))
     agrees = F.coalesce(F.col("lang") == F.col("lang_pred"), F.lit(False))
     return found.where(F.col("lang_pred") != UNKNOWN).join(

@@ -3,8 +3,8 @@
 Documents that fail the base rules are rejected at once. For the others, five transformed
 statistics are held against a minimum-covariance-determinant (MCD) estimate of their
 language and source: the mean and covariance of the three quarters of the group that lie
-closest to it, found by repeated concentration steps. A document too far away by its
-Mahalanobis distance is an outlier. Groups with few documents share an estimate with the
+closest to it, found by repeated concentration steps from several starts, of which the least
+determinant wins. A document too far away by its Mahalanobis distance is an outlier. Groups with few documents share an estimate with the
 other small groups of their language, or of all languages.
 """
 
@@ -22,8 +22,10 @@ from quarry.llm.common import saved
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 CORE_SHARE = 0.75            # share of a group that the estimate is made from
-MIN_GROUP = 500              # documents that a group needs for an estimate of its own
-STEPS = 4                    # concentration steps
+MIN_GROUP = 50               # documents that a group needs for an estimate of its own
+STARTS = 3                   # the median and two documents of the group
+STEPS = 4                    # concentration steps from each start
+BROADCAST_ROWS = 50_000      # estimates (about 300 bytes each) that every task may hold
 CHI2_MEDIAN = 4.351          # median of a chi-squared variable with five degrees of freedom
 
 
@@ -98,20 +100,29 @@ def _groups(rows: DataFrame, min_group: int) -> DataFrame:
         of_lang >= min_group, name("group_lang")).otherwise(name()).alias("group"))
 
 
+def _for_every_task(rows: DataFrame) -> DataFrame:
+    """Saved ``rows`` marked for broadcast if they are few enough, so that large groups of the
+    other side stay spread; more of them are joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _estimates(moments: DataFrame, floors: list[float]) -> DataFrame:
-    """Mean and inverse covariance per group from counts and sums of values and products."""
+    """Mean, inverse covariance and its log determinant per group and start, from counts and
+    sums of values and products."""
     d, least = len(floors), np.diag(np.square(floors))
 
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for group, n, sums, products in b.itertuples(index=False):
+            for group, start, n, sums, products in b.itertuples(index=False):
                 mean = np.asarray(sums) / n
-                cov = np.asarray(products).reshape(d, d) / n - np.outer(mean, mean)
-                rows.append((group, mean.tolist(), np.linalg.inv(cov + least).ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["group", "mean", "inverse"])
+                cov = np.asarray(products).reshape(d, d) / n - np.outer(mean, mean) + least
+                rows.append((group, start, mean.tolist(), np.linalg.inv(cov).ravel().tolist(),
+                             round(float(np.linalg.slogdet(cov)[1]), 9)))
+            yield pd.DataFrame(rows, columns=["group", "start", "mean", "inverse", "volume"])
 
-    return moments.mapInPandas(solve, "group string, mean array<double>, inverse array<double>")
+    return moments.mapInPandas(solve, "group string, start int, mean array<double>, "
+                               "inverse array<double>, volume double")
 
 
 def _distance(d: int) -> Column:
@@ -121,32 +132,41 @@ def _distance(d: int) -> Column:
                 for j in range(d)), F.lit(0.0))
 
 
-def mcd_estimates(points: DataFrame, floors: list[float], steps: int = STEPS) -> DataFrame:
+def mcd_estimates(points: DataFrame, floors: list[float], steps: int = STEPS, starts: int = STARTS
+                  ) -> DataFrame:
     """MCD mean, inverse covariance and ``spread`` of each group of ``points`` (group, x).
 
-    Starts from the middle half by median distance and repeats: take the three quarters
-    nearest to the estimate, estimate again. Every step sums over all points in their
-    partitions first, so a group of any size needs one row per task. ``spread`` scales the
-    distances so that their median is not above that of a normal distribution.
+    Starts around the median and around ``starts`` - 1 points picked by hash, and repeats: take
+    the three quarters nearest to the estimate, estimate again. The start that ends with the
+    least determinant counts. Every step sums over all points in their partitions first, so a
+    group of any size needs one row per task and start. ``spread`` scales the distances so that
+    their median is not above that of a normal distribution.
     """
     d = len(floors)
     at = lambda i: F.col("x")[i]
-    median = points.groupBy("group").agg(
-        F.array(*(F.percentile_approx(at(i), 0.5) for i in range(d))).alias("mean"))
-    start = F.array(*(F.lit(1 / floors[i] ** 2 if i == j else 0.0)
-                      for i in range(d) for j in range(d)))
-    estimate = saved(median.withColumn("inverse", start), "mcd")
+    picked = [F.min_by("x", F.xxhash64("x", F.lit(k))) for k in range(1, starts)]
+    centres = points.groupBy("group").agg(F.array(
+        F.array(*(F.percentile_approx(at(i), 0.5) for i in range(d))), *picked).alias("centres"))
+    around = F.array(*(F.lit(1 / floors[i] ** 2 if i == j else 0.0)
+                       for i in range(d) for j in range(d)))
+    estimate = saved(centres.select("group", F.posexplode("centres").alias("start", "mean"),
+                                    around.alias("inverse")), "mcd")
     for _ in range(steps):
-        near = points.join(estimate, "group").select("group", "x", _distance(d).alias("off"))
-        cut = near.groupBy("group").agg(F.percentile_approx("off", CORE_SHARE).alias("cut"))
-        core = near.join(cut, "group").where("off <= cut")
-        estimate = saved(_estimates(core.groupBy("group").agg(
+        near = points.join(_for_every_task(estimate), "group").select(
+            "group", "start", "x", _distance(d).alias("off"))
+        cut = saved(near.groupBy("group", "start").agg(
+            F.percentile_approx("off", CORE_SHARE).alias("cut")), "mcd-cuts")
+        core = near.join(_for_every_task(cut), ["group", "start"]).where("off <= cut")
+        estimate = saved(_estimates(core.groupBy("group", "start").agg(
             F.count("*").alias("n"), F.array(*(F.sum(at(i)) for i in range(d))).alias("sums"),
             F.array(*(F.sum(at(i) * at(j)) for i in range(d) for j in range(d))).alias("products")
         ), floors), "mcd")
-    spread = points.join(estimate, "group").groupBy("group").agg(F.greatest(
+    best = saved(estimate.groupBy("group").agg(F.min_by(
+        F.struct("mean", "inverse"), F.struct("volume", "start")).alias("best")).select(
+        "group", "best.*"), "mcd")
+    spread = points.join(_for_every_task(best), "group").groupBy("group").agg(F.greatest(
         F.lit(1.0), F.percentile_approx(_distance(d), 0.5) / CHI2_MEDIAN).alias("spread"))
-    return estimate.join(spread, "group")
+    return best.join(spread, "group")
 
 
 def quality_verdicts(docs: DataFrame, limit: float = 36.0, min_group: int = MIN_GROUP
@@ -165,9 +185,10 @@ def quality_verdicts(docs: DataFrame, limit: float = 36.0, min_group: int = MIN_
     groups = saved(_groups(sound, min_group), "quality-groups")
     key = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(
         F.col("group_source"))
-    points = sound.join(groups, key).select("group", F.array(*values).alias("x"))
-    estimates = groups.join(mcd_estimates(points, floors), "group")
-    judged = rows.withColumn("x", F.array(*values)).join(estimates, key, "left")
+    points = saved(sound.join(_for_every_task(groups), key).select(
+        "group", F.array(*values).alias("x")), "quality-points")
+    estimates = saved(groups.join(mcd_estimates(points, floors), "group"), "quality-estimates")
+    judged = rows.withColumn("x", F.array(*values)).join(_for_every_task(estimates), key, "left")
     distance = F.round(_distance(len(floors)) / F.col("spread"), 6)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

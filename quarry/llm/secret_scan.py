@@ -1,10 +1,11 @@
 """Secret scan: candidate tokens judged by a random forest.
 
-Candidates are runs of sixteen or more letters, digits and key signs that hold a digit. Most
-are harmless (addresses, file paths, version names, hashes of builds), so a random forest
-trained on labelled findings removes the false positives. It sees the length of a candidate,
-how often its characters change kind, how much of it everyday words cover, whether it is
-part of a path or address, and the words beside it.
+Candidates are runs of sixteen or more letters, digits and key signs that hold a digit or are
+all capitals, and whatever is assigned to, or quoted after, a word such as password. Most are
+harmless (addresses, file paths, version names, hashes of builds, plain words), so a random
+forest trained on labelled findings removes the false positives. It sees the length of a
+candidate, how often its characters change kind, how much of it common words and word parts
+cover, whether it is part of a path or address, and the words on both sides.
 """
 
 from __future__ import annotations
@@ -18,21 +19,32 @@ from pyspark.sql import functions as F
 from quarry.functions.pinning import pin_columns
 
 TOKEN_CHARS = "A-Za-z0-9+/=_.@:-"
-CANDIDATE = rf"(?<![{TOKEN_CHARS}])(?=[{TOKEN_CHARS}]*?[0-9])[{TOKEN_CHARS}]{{15,}}[A-Za-z0-9=]"
+SECRET_NAMES = r"secret|token|passw|pwd|credential|api.?key|access.?key|private.?key|bearer"
+# What follows such a name: the end of it, then a sign of assignment or a quote.
+ASSIGNING = r"[A-Za-z_]{0,10}[\"']?(?:\s{0,2}[:=]{1,2}>?\s{0,2}[\"']?|\s[\"'])"
+ASSIGNED = (r"(?<=[:=>\"'\s])(?<=[:=>\"']\s{0,2})(?=[^\s\"':=>])"
+            rf"(?<=(?i:{SECRET_NAMES}){ASSIGNING})[^\s\"'<>]{{4,}}")
+LONG_RUN = (rf"(?<![{TOKEN_CHARS}])(?![\w.-]{{0,20}}(?i:{SECRET_NAMES}){ASSIGNING})"
+            rf"(?=[{TOKEN_CHARS}]*?(?:[0-9]|[A-Z]{{16}}))[{TOKEN_CHARS}]{{15,}}[A-Za-z0-9=]")
+CANDIDATE = f"{ASSIGNED}|{LONG_RUN}"
 CONTEXT_CHARS = 40           # of the same line, on each side
 REPLACEMENT = "<SECRET>"
 
-SECRET_WORDS = r"(?i)secret|token|passw|pwd|credential|api.?key|access.?key|private.?key|bearer"
+SECRET_WORDS = f"(?i){SECRET_NAMES}"
 HARMLESS_WORDS = r"(?i)commit|sha|md5|checksum|hash|version|revision|uuid|build|digest|example"
-# Parts of everyday names in code, paths and addresses; what they cover is rarely random.
+# Everyday words and word parts, also in code, paths and addresses; what they cover is rarely random.
 DICTIONARY = (r"(?i)about|account|admin|after|article|back|blog|build|class|client|com|config|"
               r"content|data|date|default|document|domain|example|file|final|from|group|home|"
               r"image|index|info|item|key|lib|list|local|log|mail|main|model|name|net|news|node|"
               r"number|order|org|page|part|path|photo|post|product|project|release|report|"
               r"search|server|service|site|source|src|static|system|table|test|text|the|time|"
-              r"type|update|upload|user|value|version|view|web|www")
+              r"type|update|upload|user|value|version|view|web|www|"
+              r"able|ally|ance|and|are|been|ber|can|character|com|could|each|ence|ever|every|for|"
+              r"has|have|heit|ical|ight|ing|inter|ism|ist|ity|keit|less|ment|must|nation|ness|not|"
+              r"only|ous|over|proto|required|sch|self|should|some|ther|they|this|tion|tive|ung|"
+              r"under|ver|was|were|will|with|word|you")
 FEATURES = ("length", "changes", "covered", "digits", "signs", "in_path", "secret_word",
-            "harmless_word", "assigned")
+            "harmless_word", "assigned", "plain", "closed", "harmless_after", "goes_on")
 
 
 def _features(token: Column, before: Column, after: Column) -> dict[str, Column]:
@@ -50,6 +62,10 @@ def _features(token: Column, before: Column, after: Column) -> dict[str, Column]
                            SECRET_WORDS),
         "harmless_word": has(before, HARMLESS_WORDS),
         "assigned": has(before, r"[=:]\s*[\"']?$"),
+        "plain": has(token, r"^[A-Za-z]?[a-z]+[.,;:!?)]*$|^[$%{]"),
+        "closed": has(after, r"^[\"']"),
+        "harmless_after": has(after, HARMLESS_WORDS),
+        "goes_on": has(after, r"^,?\s+[a-z]+\s+[a-z]+"),
     }
 
 
@@ -79,7 +95,8 @@ def example_findings(spark: SparkSession, rows: int = 4000, seed: int = 5) -> Da
     """Labelled findings (token, before, after, label) of common kinds, for a first forest.
 
     Keys, tokens and passwords in the forms that code and configuration give them (label 1),
-    and mail addresses, links, paths, versions, numbers, times and build hashes (label 0).
+    and mail addresses, links, paths, versions, numbers, times, build hashes, words in capitals
+    and plain words or placeholders after a secret's name (label 0).
     Replace or extend them by findings that people have checked.
     """
     words = "the of service client report order page value with from model data list".split()
@@ -91,7 +108,12 @@ def example_findings(spark: SparkSession, rows: int = 4000, seed: int = 5) -> Da
     key = F.regexp_replace(F.base64(F.unhex(digest(1))), "=", "")
     random = [F.substr(digest(2), F.lit(1), pick(3, [20, 32, 40, 64])), key,
               F.concat(F.lit("AKIA"), F.upper(F.substr(digest(4), F.lit(1), F.lit(16)))),
-              F.concat(pick(5, ["ghp_", "sk-", "xoxb-", "glpat-"]), key)]
+              F.concat(pick(5, ["ghp_", "sk-", "xoxb-", "glpat-"]), key),
+              F.concat(F.lit("AKIA"), F.translate(F.upper(F.substr(digest(4), F.lit(1), F.lit(16))),
+                                                  "0123456789", "GHIJKLMNOP")),
+              F.concat(F.initcap(pick(28, words)), number(29, 2), pick(30, ["", "!", "&", "#x", "$"]),
+                       F.substr(key, F.lit(1), pick(31, [2, 4, 6]))),
+              F.concat(F.substr(key, F.lit(1), pick(32, [5, 8, 12])), pick(33, ["!", "&7", "%q", "*"]))]
     name = F.concat_ws("", pick(6, words), pick(7, words))
     harmless = [
         F.concat(name, F.lit("."), number(8, 2), F.lit("@mail.example.com")),
@@ -101,7 +123,10 @@ def example_findings(spark: SparkSession, rows: int = 4000, seed: int = 5) -> Da
         number(14, 16), F.concat(F.lit("2024-05-"), number(15, 2), F.lit("T"), number(16, 2),
                                  F.lit(":"), number(17, 2), F.lit(":00")),
         F.concat_ws("_", name, pick(18, words), number(19, 2)),
+        F.upper(F.concat(name, pick(34, words), F.lit("national"), pick(35, words))),
         F.substr(digest(20), F.lit(1), pick(21, [32, 40, 64]))]
+    loose = [pick(36, words), F.concat(pick(36, words), pick(37, [".", ",", ";", ")"])), name,
+             F.concat(F.lit("${"), name, F.lit("}")), F.concat(name, F.lit("_"), pick(38, words))]
     choose = lambda salt, options: F.get(F.array(*options), F.pmod(F.xxhash64(
         "id", F.lit(seed + salt)), F.lit(len(options))).cast("int"))
     secret = F.col("id") % 2 == 0
@@ -112,10 +137,17 @@ def example_findings(spark: SparkSession, rows: int = 4000, seed: int = 5) -> Da
     context = F.when(plain == harmless[-1], F.concat(name, F.lit(" "), pick(25, [
         "commit ", "sha1: ", "checksum = ", "md5 ", "build "]))).otherwise(
         F.concat(name, pick(26, [" ", ": ", " = ", " \""])))
+    named = ~secret & (F.pmod(F.xxhash64("id", F.lit(seed + 39)), F.lit(4)) == 0)
+    sentence = F.concat(pick(40, ["", " "]), pick(41, words), F.lit(" "), pick(42, words))
+    after = F.when(holder.rlike("[\"']$"), F.substring(holder, -1, 1)).otherwise("")
     return spark.range(rows).select(
-        F.when(secret, choose(27, random)).otherwise(plain).alias("token"),
-        F.when(secret, holder).otherwise(context).alias("before"), F.lit("").alias("after"),
-        secret.cast("double").alias("label"))
+        F.when(secret, choose(27, random)).when(named, choose(43, loose)).otherwise(plain).alias("token"),
+        F.when(secret | named, holder).otherwise(context).alias("before"),
+        F.when(secret | named, F.concat(after, pick(44, ["", " ", ")", ";"]))).otherwise("").alias("_end"),
+        F.concat(F.lit(" "), sentence).alias("_more"), pick(45, [0, 1]).alias("_goes_on"),
+        secret.cast("double").alias("label")).select(
+        "token", "before", F.concat("_end", F.when(F.col("_goes_on") == 1, F.col("_more")).otherwise(
+            "")).alias("after"), "label")
 
 
 def _assembled(rows: DataFrame) -> DataFrame:

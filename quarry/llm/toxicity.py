@@ -30,18 +30,33 @@ IDENTITY_TERMS = (
     "american mexican chinese indian russian german french turkish polish".split(),
     "young old elderly teenage".split(),
     "immigrant refugee native foreigner".split(),
+    # German, French and Spanish
+    "muslime christen juden buddhisten katholiken protestanten atheisten".split(),
+    "frauen männer mädchen jungen".split(), "türken polen russen franzosen amerikaner".split(),
+    "ausländer flüchtlinge einwanderer".split(), "schwule lesben homosexuelle".split(),
+    "musulmans chrétiens juifs bouddhistes catholiques athées".split(),
+    "femmes hommes filles garçons".split(), "arabes africains européens asiatiques".split(),
+    "étrangers réfugiés immigrés".split(),
+    "musulmanes cristianos judíos budistas católicos ateos".split(),
+    "mujeres hombres niñas niños".split(), "extranjeros refugiados inmigrantes".split(),
 )
 KIND_OF = {term: kind for kind in IDENTITY_TERMS for term in kind}
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 STEMS = (5, 6, 7)
+# Stems that name a group as its terms do; they would escape the regulariser.
+IDENTITY_STEMS = frozenset(term[:n] + "-" for term in KIND_OF for n in STEMS if len(term) >= n)
 
 
 def words_of(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case, and their stems followed by a hyphen."""
+    """The distinct words of a text in lower case, and their stems followed by a hyphen.
+
+    Stems of identity terms are left out, so that only the terms themselves name a group.
+    """
     words = set(LETTERS.findall((text or "").lower()))
-    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEMS))
+    stems = {w[:n] + "-" for n in STEMS for w in words if len(w) > n}
+    return words | (stems - IDENTITY_STEMS)
 
 
 def swapped(words: Iterable[str]) -> set[str]:
@@ -72,7 +87,7 @@ def telling_words(labelled: DataFrame, most: int = 400, evidence: float = 15.0)
     return [r["word"] for r in best.select("word").collect()]
 
 
-def fit_weights(texts: list[set[str]], toxic: np.ndarray, words: list[str], fairness: float = 1.0,
+def fit_weights(texts: list[set[str]], toxic: np.ndarray, words: list[str], fairness: float = 10.0,
                 ridge: float = 0.03, steps: int = 30) -> dict[str, float]:
     """Word weights (the intercept under "") by Newton's method.
 
@@ -105,7 +120,7 @@ def fit_weights(texts: list[set[str]], toxic: np.ndarray, words: list[str], fair
                                       if weights[i]}
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, fairness: float = 1.0
+def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, fairness: float = 10.0
                    ) -> dict[str, float]:
     """Word weights from labelled documents (doc_id, text, toxic 0 or 1; nulls are left out).
 
@@ -129,8 +144,9 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, fairness: float
 def score_toxicity(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``docs`` with ``toxicity``: the probability (0 to 1) that the whole text is toxic.
 
-    Null and empty texts get the score of a text without words. All columns are kept (an
-    earlier toxicity column is replaced).
+    Null and empty texts get the score of a text without words. Every row, repeated ones too,
+    and all columns are kept (an earlier toxicity column is replaced); an empty table gives an
+    empty one.
     """
     words = {w: v for w, v in weights.items() if w}
 
