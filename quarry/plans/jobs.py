@@ -252,8 +252,8 @@ def compressed_copy_job(spark: SparkSession, folder: str, output: str, codec: st
 def recompress_text(spark: SparkSession, folder: str, output: str, codec: str = "none",
                     mode: str = "errorifexists") -> DataFrame:
     """Rewrite the lines of ``folder`` in ``codec``; returns the lines read back."""
-    write_lines(text_scan(spark, folder), output, mode, codec, column="line")
-    return text_scan(spark, output).select("line")
+    write_lines(text_scan(spark, folder, keep_marks=True), output, mode, codec, column="line")
+    return text_scan(spark, output, keep_marks=True).select("line")
 
 
 def compressed_text_sink(kv: DataFrame, output: str, codec: str = "lzo") -> DataFrame:

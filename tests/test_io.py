@@ -25,6 +25,26 @@ def test_offsets_follow_cr_lf_and_crlf(spark):
     assert {r.file for r in text_scan(spark, folder).collect()} == {"f.txt"}
 
 
+@pytest.mark.parametrize("end", [b"", b"\n", b"\r\n"])
+@pytest.mark.parametrize("split_bytes", ["1000000", "7"])
+def test_a_byte_order_mark_stays_in_the_first_line(spark, end, split_bytes):
+    folder = scratch()
+    for name, start in (("plain.txt", b""), ("marked.txt", b"\xef\xbb\xbf")):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(start + b"one\r\ntwo\n\nthree is longer" + end)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = {(r.file, r.offset, r.line) for r in text_scan_offsets(spark, folder).collect()}
+        lines = {(r.file, r.line) for r in text_scan(spark, folder, keep_marks=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    plain = [(0, "one"), (5, "two"), (9, ""), (10, "three is longer")]
+    marked = [(0, "\ufeffone"), (8, "two"), (12, ""), (13, "three is longer")]
+    assert rows == {("plain.txt", *r) for r in plain} | {("marked.txt", *r) for r in marked}
+    assert lines == {(file, line) for file, _, line in rows}
+
+
 @pytest.mark.parametrize("codec", ["lzo", "lzop", "gzip", "bzip2", "deflate"])
 def test_compressed_text_round_trip(spark, codec):
     kv = spark.createDataFrame([("k", "x\ty"), ("", "v"), ("k2", "")], "key string, value string")
