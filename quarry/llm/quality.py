@@ -100,10 +100,11 @@ def _groups(rows: DataFrame, min_group: int) -> DataFrame:
         of_lang >= min_group, name("group_lang")).otherwise(name()).alias("group"))
 
 
-def _for_every_task(rows: DataFrame) -> DataFrame:
-    """Saved ``rows`` marked for broadcast if they are few enough, so that large groups of the
-    other side stay spread; more of them are joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def _for_every_task(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """``rows`` marked for broadcast if they (``count``, else counted) are few enough, so that
+    large groups of the other side stay spread; more of them are joined by a shuffle."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def _estimates(moments: DataFrame, floors: list[float]) -> DataFrame:
@@ -151,20 +152,20 @@ def mcd_estimates(points: DataFrame, floors: list[float], steps: int = STEPS, st
                        for i in range(d) for j in range(d)))
     estimate = saved(centres.select("group", F.posexplode("centres").alias("start", "mean"),
                                     around.alias("inverse")), "mcd")
+    count = estimate.count()             # of estimates in every step, and of cuts
     for _ in range(steps):
-        near = points.join(_for_every_task(estimate), "group").select(
+        near = points.join(_for_every_task(estimate, count), "group").select(
             "group", "start", "x", _distance(d).alias("off"))
-        cut = saved(near.groupBy("group", "start").agg(
-            F.percentile_approx("off", CORE_SHARE).alias("cut")), "mcd-cuts")
-        core = near.join(_for_every_task(cut), ["group", "start"]).where("off <= cut")
+        cut = near.groupBy("group", "start").agg(F.percentile_approx("off", CORE_SHARE).alias("cut"))
+        core = near.join(_for_every_task(cut, count), ["group", "start"]).where("off <= cut")
         estimate = saved(_estimates(core.groupBy("group", "start").agg(
             F.count("*").alias("n"), F.array(*(F.sum(at(i)) for i in range(d))).alias("sums"),
             F.array(*(F.sum(at(i) * at(j)) for i in range(d) for j in range(d))).alias("products")
         ), floors), "mcd")
-    best = saved(estimate.groupBy("group").agg(F.min_by(
+    best = estimate.groupBy("group").agg(F.min_by(
         F.struct("mean", "inverse"), F.struct("volume", "start")).alias("best")).select(
-        "group", "best.*"), "mcd")
-    spread = points.join(_for_every_task(best), "group").groupBy("group").agg(F.greatest(
+        "group", "best.*")
+    spread = points.join(_for_every_task(best, count), "group").groupBy("group").agg(F.greatest(
         F.lit(1.0), F.percentile_approx(_distance(d), 0.5) / CHI2_MEDIAN).alias("spread"))
     return best.join(spread, "group")
 
