@@ -4,15 +4,18 @@ Two collections of eight bands (three minima each) are computed for a set of shi
 pair of a band of the first and one of the second is a key, so 64 tables need 48 minima
 instead of 384. Documents that share a key are candidates. All pairs of a bucket are compared
 unless it is large. Members of a large bucket are first compared with its hubs, the members that
-share the most keys with others, which joins most copies of one text. Members that are still in
+share the most keys with others, which joins most copies of one text. Members outside the largest
+component of their bucket then meet a few of that component, at most twice. Those that are still in
 different components meet again by their rarest shingles, in a way that loses no link between
-them. Candidates are confirmed on their full sets and linked documents are joined into
+them; each is compared with the closest one first, and with others only if it stays apart. Candidates are confirmed on their full sets and linked documents are joined into
 components. Texts with equal sets count as one until the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -25,7 +28,9 @@ from quarry.llm.common import saved
 PAIRED_BUCKET = 24           # largest bucket in which every pair is compared
 SLOTS = 1 << 25
 HUBS = 2                     # members that all others of a larger bucket are compared with first
+MEETINGS = 2                 # most times that outsiders of a bucket meet its largest component
 BAND_HASHES = 3              # minima joined into one band
+SKETCH_LONGS = 16            # longs of a parity sketch
 BANDS = 8                    # bands in each of the two collections; BANDS ** 2 table keys
 
 
@@ -116,20 +121,34 @@ def _slots(ids: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of ``shingles`` fell on them, as 64-bit integers.
+
+    Shared shingles cancel out between two sketches, so two sets differ in at least as many
+    shingles as their sketches differ in bits.
+    """
+    odd = np.bincount(shingles % (64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingle_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The full set of every document in ``pairs``, as packed 32-bit hashes: id, shingles."""
+    """The full set of every document in ``pairs``, as packed 32-bit hashes, and its parity
+    sketch: id, shingles, sketch."""
     wanted = _slots(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             slot = batch["doc_id"].to_numpy() % SLOTS
             batch = batch[(wanted[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1]
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [
-                np.unique((shingle_set(t, size) >> np.uint64(16)).astype("<u4")).tobytes()
-                for t in batch["text"]]})
+            if batch.empty:
+                continue
+            sets = [np.unique((shingle_set(t, size) >> np.uint64(16)).astype("<u4"))
+                    for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["doc_id"], "shingles": [x.tobytes() for x in sets],
+                                "sketch": [parity_sketch(x) for x in sets]})
 
     return saved(docs.where("doc_id is not null").mapInPandas(
-        collect, "id long, shingles binary").dropDuplicates(["id"]), "near-sets")
+        collect, "id long, shingles binary, sketch array<long>").dropDuplicates(["id"]), "near-sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,21 +168,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "a_set", "b_set")
 
 
-def _open_pairs(large: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, a_component, b_component) that can still link members of large buckets.
+def _in_split_buckets(large: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members (key, id, component) of the buckets that hold several components, with the
+    component that most members of the bucket are in as ``main``."""
+    members = large.join(labels, "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"))
+    split = members.groupBy("key", "component").count().groupBy("key").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.count("*").alias("parts")).where("parts > 1")
+    return members.join(split.drop("parts"), "key")
+
+
+def _meetings(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each member outside the main component of its bucket and HUBS members of
+    that component; other ones in every ``turn``."""
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(
+        F.xxhash64("id", F.lit(turn)), "id"))
+    hubs = members.where("component = main").withColumn("rank", rank).where(
+        F.col("rank") <= HUBS).select("key", F.col("id").alias("hub"))
+    return members.where("component != main").join(hubs, "key").select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, differing) that can still link ``members`` of large buckets in different
+    components, with the number of bits in which their parity sketches differ.
 
     Sets that share ``percent`` of their union have a shingle in common among the first of
     each, rarest first, that are more than the set can lack. Where that shingle is rare, all
     pairs that have it are returned. Two sets with only common shingles in common are at least
     as much like the smallest set with the same common shingles as the other, so a comparison
     with these smallest sets joins them. Pairs within a component are left out, and so are
-    those whose sizes rule a link out.
+    those whose sizes or parity sketches rule a link out.
     """
-    members = large.join(labels, "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias(
-        "high")).where("low < high").select("key")
-    members = members.join(split, "key", "left_semi").select("id", "component").distinct()
+    members = members.select("id", "component").distinct()
 
     @F.pandas_udf("array<int>")
     def unpacked(packed: pd.Series) -> pd.Series:
@@ -173,19 +211,23 @@ def _open_pairs(large: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
         "id", "component", F.explode(unpacked("shingles")).alias("shingle")), "near-open")
     spread = rows.groupBy("shingle").agg(F.count("*").alias("n"))
     ranked = rows.join(spread, "shingle").groupBy("id", "component").agg(
-        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked")).join(
+        sets.select("id", "sketch"), "id")
     common = F.filter("ranked", lambda x: x["n"] > PAIRED_BUCKET)
     size = F.size("ranked")
     ranked = saved(ranked.select(
-        "id", "component", size.alias("size"), F.size(common).alias("n_common"),
+        "id", "component", "sketch", size.alias("size"), F.size(common).alias("n_common"),
         F.xxhash64(common["shingle"]).alias("common"),
         F.slice("ranked", 1, F.floor(size * (100 - percent) / 100).cast("int") + 1).alias("first")),
         "near-ranked")
     keys = ranked.select("*", F.inline("first")).drop("first").where("n > 1")
     smallest = ranked.groupBy("common").agg(F.min(F.struct("size", "id"))["id"].alias("id"))
     other = lambda rows: rows.select("shingle", *(
-        F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "n_common")))
-    apart = F.col("component") != F.col("other_component")
+        F.col(c).alias(f"other_{c}") for c in ("id", "component", "sketch", "size", "n_common")))
+    differing = reduce(add, (F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("other_sketch")[k]))
+                             for k in range(SKETCH_LONGS)))
+    apart = (F.col("component") != F.col("other_component")) & (
+        (100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
     rare = keys.where(F.col("n") <= PAIRED_BUCKET)
     near_sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
     rare = rare.join(other(rare), "shingle").where(
@@ -196,9 +238,22 @@ def _open_pairs(large: DataFrame, labels: DataFrame, sets: DataFrame, percent: i
     smallest = often.join(smallest, "id", "left_semi")
     often = often.join(other(smallest), "shingle").where(apart & enough)
     return rare.unionByName(often).select(
-        F.col("id").alias("a"), F.col("other_id").alias("b"),
-        F.col("component").alias("a_component"),
-        F.col("other_component").alias("b_component")).distinct()
+        F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"),
+        differing.alias("differing")).distinct()
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Of the ``pairs`` of each id, the one whose sketches differ least."""
+    best = F.min(F.struct("differing", "a", "b")).alias("best")
+    return pairs.select("*", F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
+        best).select("best.a", "best.b").distinct()
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``pairs`` between different components."""
+    of = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_in"))
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(
+        F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -241,14 +296,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     pairs, large = _candidates(unique)
     pairs = saved(pairs, "near-pairs")
     sets = _shingle_sets(pairs, docs, shingle_words)
-    found = components(_confirmed(pairs, sets, percent))
-    links = _confirmed(_open_pairs(large, found, sets, percent), sets, percent)
-    merged = components(links.select(F.col("a_component").alias("a"), F.col("b_component").alias(
-        "b"))).select(F.col("id").alias("part"), F.col("component").alias("whole"))
-    part = F.coalesce("component", "id")
-    classes = first.join(found, "id", "left").withColumn("part", part).join(
-        merged, "part", "left").select(
-        F.col("set_id").alias("of_set"), F.coalesce("whole", "part").alias("component"))
+    links = saved(_confirmed(pairs, sets, percent), "near-confirmed")
+    found = components(links)
+
+    def link(pairs: DataFrame) -> bool:
+        """Joins the components of those ``pairs`` that are alike; whether there are any."""
+        nonlocal links, found
+        more = saved(_confirmed(pairs, sets, percent), "near-confirmed")
+        if more.isEmpty():
+            return False
+        links = links.union(more)
+        found = components(links)
+        return True
+
+    for turn in range(MEETINGS):
+        if not link(_meetings(saved(_in_split_buckets(large, found), "near-members"), turn)):
+            break
+    rest = saved(_open_pairs(_in_split_buckets(large, found), sets, percent), "near-open-pairs")
+    link(_closest(rest))
+    link(_apart(rest, found))
+    classes = first.join(found, "id", "left").select(
+        F.col("set_id").alias("of_set"), F.coalesce("component", "id").alias("component"))
     known = (F.col("set_id") == F.col("of_set")) & F.col("doc_id").isNotNull()
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "set_id").join(classes, known, "left").select(
