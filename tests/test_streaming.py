@@ -1,5 +1,6 @@
 """Streaming jobs stop and resume from their checkpoints without loss or repetition."""
 
+import datetime
 import os
 import tempfile
 
@@ -25,8 +26,6 @@ def test_word_count_stream_resumes(spark):
 
 
 def test_activity_load_stream_splits_valid_and_quarantined(spark):
-    import datetime
-
     work = tempfile.mkdtemp(prefix="run-")
     landing = work + "/landing"
     schema = "line_id bigint, file string, line_no bigint, line string, arrived_at timestamp"
@@ -45,3 +44,30 @@ def test_activity_load_stream_splits_valid_and_quarantined(spark):
                       for r in S.read_batches(spark, work + "/quarantine").collect())
     assert valid == [1, 4]
     assert rejected == [(2, "too_few_fields"), (2, "too_few_fields"), (3, "null")]
+
+
+ACTIVITY = "line_id bigint, file string, line_no bigint, line string, arrived_at timestamp"
+
+
+def small_files(spark, folder: str, count: int = 9) -> None:
+    """``count`` files of one activity line each, made up for the test."""
+    at = datetime.datetime(2026, 10, 1)
+    rows = [(i, f"f{i}", 0, f"user{i} login 10.0.0.{i}", at) for i in range(count)]
+    for row in rows:
+        spark.createDataFrame([row], ACTIVITY).coalesce(1).write.mode("append").parquet(folder)
+
+
+def batches(checkpoint: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(checkpoint + "/commits"))
+
+
+def test_daily_activity_takes_small_files_together_and_keeps_its_ids_on_disk(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "daily", "checkpoint"))
+    small_files(spark, landing)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    S.run_to_end(S.daily_activity_stream(spark, landing, out, str(tmp_path / "rejected"), ckpt))
+    assert [tuple(r)[1:] for r in S.latest_daily_activity(spark, out).collect()] == [("login", 9, 9)]
+    assert batches(ckpt) == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(provider) == before
