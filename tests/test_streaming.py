@@ -71,3 +71,21 @@ def test_daily_activity_takes_small_files_together_and_keeps_its_ids_on_disk(spa
     assert batches(ckpt) == 1
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.get(provider) == before
+
+
+def test_word_count_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "counts", "checkpoint"))
+    for i in range(9):
+        write_text(landing, f"{i}.txt", ["x y"])
+    S.run_to_end(S.word_count_stream(spark, landing, out, ckpt))
+    assert {tuple(r) for r in S.latest_word_counts(spark, out).collect()} == {("x", 9), ("y", 9)}
+    assert batches(ckpt) == 1
+
+
+def test_word_count_splits_large_input_into_batches(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "counts", "checkpoint"))
+    for i in range(4):
+        write_text(landing, f"{i}.txt", ["x" * 99])
+    S.run_to_end(S.word_count_stream(spark, landing, out, ckpt, bytes_per_batch=200))
+    assert [r["count"] for r in S.latest_word_counts(spark, out).collect()] == [4]
+    assert batches(ckpt) == 2
