@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+from quarry.operators.records import load_users
 from quarry.streaming import jobs as S
 
 
@@ -89,3 +90,15 @@ def test_word_count_splits_large_input_into_batches(spark, tmp_path):
     S.run_to_end(S.word_count_stream(spark, landing, out, ckpt, bytes_per_batch=200))
     assert [r["count"] for r in S.latest_word_counts(spark, out).collect()] == [4]
     assert batches(ckpt) == 2
+
+
+def test_activity_join_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "pairs", "checkpoint"))
+    small_files(spark, landing)
+    # Made-up users, one of them without activity.
+    users = load_users(spark.createDataFrame(
+        [(1, "u", 0, "user1 30 CA"), (2, "u", 1, "user20 30 CA")],
+        "line_id bigint, file string, line_no bigint, line string"))
+    S.run_to_end(S.activity_join_stream(spark, users, landing, out, ckpt))
+    assert [r.log_line for r in S.read_batches(spark, out).collect()] == ["user1 login 10.0.0.1"]
+    assert batches(ckpt) == 1
