@@ -102,3 +102,11 @@ def test_activity_join_takes_small_files_together(spark, tmp_path):
     S.run_to_end(S.activity_join_stream(spark, users, landing, out, ckpt))
     assert [r.log_line for r in S.read_batches(spark, out).collect()] == ["user1 login 10.0.0.1"]
     assert batches(ckpt) == 1
+
+
+def test_activity_load_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "valid", "checkpoint"))
+    small_files(spark, landing)
+    S.run_to_end(S.activity_load_stream(spark, landing, out, str(tmp_path / "rejected"), ckpt))
+    assert sorted(r.line_id for r in S.read_batches(spark, out).collect()) == list(range(9))
+    assert batches(ckpt) == 1
