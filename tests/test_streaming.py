@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+from quarry.operators.bloom import bloom_build
 from quarry.operators.records import load_users
 from quarry.streaming import jobs as S
 
@@ -110,3 +111,12 @@ def test_activity_load_takes_small_files_together(spark, tmp_path):
     S.run_to_end(S.activity_load_stream(spark, landing, out, str(tmp_path / "rejected"), ckpt))
     assert sorted(r.line_id for r in S.read_batches(spark, out).collect()) == list(range(9))
     assert batches(ckpt) == 1
+
+
+def test_bloom_probe_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "passed", "checkpoint"))
+    small_files(spark, landing)
+    names = spark.createDataFrame([("user1",)], "name string")
+    S.run_to_end(S.bloom_probe_stream(spark, bloom_build(names, "name"), landing, out, ckpt))
+    assert "user1" in {r.name for r in spark.read.parquet(out).collect()}
+    assert batches(ckpt) == 1
