@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from quarry.operators.bloom import bloom_build
+from quarry.operators.logs import MARKER
 from quarry.operators.records import load_users
 from quarry.streaming import jobs as S
 
@@ -120,3 +121,13 @@ def test_bloom_probe_takes_small_files_together(spark, tmp_path):
     S.run_to_end(S.bloom_probe_stream(spark, bloom_build(names, "name"), landing, out, ckpt))
     assert "user1" in {r.name for r in spark.read.parquet(out).collect()}
     assert batches(ckpt) == 1
+
+
+def test_marked_log_takes_small_files_together(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "marked", "checkpoint"))
+    for i in range(9):      # made-up log lines
+        spark.createDataFrame([(i, "app", f"f{i}", 0, f"x {MARKER}info {i}")],
+                              S.TASK_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    S.run_to_end(S.marked_log_stream(spark, landing, out, ckpt))
+    assert {r.info for r in spark.read.parquet(out).collect()} == {f"info {i}" for i in range(9)}
+    assert batches(ckpt) == 1
