@@ -30,28 +30,29 @@ def linked_accounts(logs: DataFrame, work: str) -> DataFrame:
 
     Every round, each group joins the smallest group that it shares an address with, and
     the links shrink to those between groups; it ends when no address has two groups. An
-    address links its names through their smallest one, so it costs one row per name. Tables
-    of each round are written below the new folder ``work``.
+    address links its names through their smallest one, so it costs one row per name; one with
+    a single name links nothing and is left out before anything else is done. Tables of each
+    round are written below the new folder ``work``.
     """
     groups = saved(logs.select("name", F.col("name").alias("group_name")).distinct(),
                    f"{work}/groups-0")
-    links = saved(logs.where(F.col("ip_address") != NO_ADDRESS).select(
-        F.col("name").alias("group_name"), "ip_address").distinct(), f"{work}/links-0")
+    links = logs.where(F.col("ip_address") != NO_ADDRESS).select(
+        F.col("name").alias("group_name"), "ip_address")
     turn = 0
     while True:
         turn += 1
         shared = links.groupBy("ip_address").agg(
             F.min("group_name").alias("least"), F.max("group_name").alias("greatest")).where(
             "least < greatest").select("ip_address", "least")
-        moves = saved(links.join(shared, "ip_address").groupBy("group_name").agg(
-            F.min("least").alias("to")).where("to < group_name"), f"{work}/moves-{turn}")
-        if moves.isEmpty():
+        linked = saved(links.join(shared, "ip_address").distinct(), f"{work}/linked-{turn}")
+        if linked.isEmpty():
             break
+        moves = saved(linked.groupBy("group_name").agg(F.min("least").alias("to")).where(
+            "to < group_name"), f"{work}/moves-{turn}")
         moves = _followed(moves, f"{work}/followed-{turn}")
         joined = F.coalesce("to", "group_name").alias("group_name")
-        links = saved(links.join(shared, "ip_address", "left_semi").join(
-            moves, "group_name", "left").select(joined, "ip_address").distinct(),
-            f"{work}/links-{turn}")
+        links = saved(linked.join(moves, "group_name", "left").select(joined, "ip_address"),
+                      f"{work}/links-{turn}")
         groups = saved(groups.join(moves, "group_name", "left").select("name", joined),
                        f"{work}/groups-{turn}")
     sizes = groups.groupBy("group_name").agg(F.count("*").alias("group_size"))

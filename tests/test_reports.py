@@ -80,3 +80,17 @@ def test_long_chains_of_accounts_need_few_rounds(spark, tmp_path):
     groups = accounts.linked_accounts(rows, str(tmp_path / "work"))
     assert {tuple(r) for r in groups.select("group_name", "group_size").distinct().collect()} == {("n0000", 1601)}
     assert len(list((tmp_path / "work").glob("moves-*"))) <= 3
+
+
+def test_addresses_of_one_name_are_left_out_before_names_are_linked(spark, tmp_path):
+    # Made-up names: two share an address, the others have one of their own.
+    rows = spark.createDataFrame(
+        [("a", "shared"), ("b", "shared"), ("a", "own"), ("a", "own")]
+        + [(f"n{i}", f"own{i}") for i in range(20)], "name string, ip_address string")
+    groups = accounts.linked_accounts(rows, str(tmp_path / "work"))
+    assert {tuple(r) for r in groups.where("group_size > 1").collect()} == {("a", "a", 2), ("b", "a", 2)}
+    assert groups.count() == 22
+    tables = [spark.read.parquet(str(path)) for path in (tmp_path / "work").iterdir()]
+    written = {r.ip_address for table in tables if "ip_address" in table.columns
+               for r in table.collect()}
+    assert written == {"shared"}
