@@ -171,8 +171,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _in_split_buckets(large: DataFrame, labels: DataFrame) -> DataFrame:
     """The members (key, id, component) of the buckets that hold several components, with the
     component that most members of the bucket are in as ``main``."""
-    members = large.join(labels, "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
+    members = saved(large.join(labels, "id", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
     split = members.groupBy("key", "component").count().groupBy("key").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"),
         F.count("*").alias("parts")).where("parts > 1")
@@ -309,10 +309,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         found = components(links)
         return True
 
+    # Components only grow, so a bucket that lies in one of them needs no further look.
+    split = saved(_in_split_buckets(large, found), "near-members")
     for turn in range(MEETINGS):
-        if not link(_meetings(saved(_in_split_buckets(large, found), "near-members"), turn)):
+        if not link(_meetings(split, turn)):
             break
-    rest = saved(_open_pairs(_in_split_buckets(large, found), sets, percent), "near-open-pairs")
+        split = saved(_in_split_buckets(split.select("key", "id"), found), "near-members")
+    rest = saved(_open_pairs(split, sets, percent), "near-open-pairs")
     link(_closest(rest))
     link(_apart(rest, found))
     classes = first.join(found, "id", "left").select(
