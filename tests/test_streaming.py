@@ -4,6 +4,7 @@ import datetime
 import os
 import tempfile
 
+from quarry.operators import bloom as B
 from quarry.operators.bloom import bloom_build
 from quarry.operators.logs import MARKER
 from quarry.operators.records import load_users
@@ -123,6 +124,18 @@ def test_bloom_probe_takes_small_files_together(spark, tmp_path):
     assert batches(ckpt) == 1
 
 
+def test_bloom_probe_hashes_no_name_for_a_full_filter(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "passed", "checkpoint"))
+    small_files(spark, landing)
+    full = spark.createDataFrame([(32, 5, [2 ** 32 - 1])],
+                                 "num_bits int, num_hashes int, words array<bigint>")
+    hashed, positions = [], B.bloom_positions
+    monkeypatch.setattr(B, "bloom_positions", lambda *a: hashed.append(a) or positions(*a))
+    S.run_to_end(S.bloom_probe_stream(spark, full, landing, out, ckpt))
+    assert sorted(r.log_line_id for r in spark.read.parquet(out).collect()) == list(range(9))
+    assert not hashed
+
+
 def test_marked_log_takes_small_files_together(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "marked", "checkpoint"))
     for i in range(9):      # made-up log lines
